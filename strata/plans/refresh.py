@@ -139,3 +139,15 @@ def combined_landing_refresh(
     bronze = write_bronze(local.unionByName(remote), root)
     silver = write_silver(to_silver(bronze, c.run_date(as_of)), root, fmt)
     return write_gold(to_gold(silver), root, fmt)
+
+
+# --- DuckDB SQL stating each job's result -------------------------------
+LANDING_TO_BRONZE_SQL = f"""WITH {c.BRONZE_SQL_CTE}
+SELECT dt_update, email, endereco, dt_nascimento, nome, profissao, sexo, telefone FROM bronze"""
+
+BRONZE_TO_SILVER_SQL = f"""WITH {c.BRONZE_SQL_CTE}, {c.SILVER_SQL_CTE}
+SELECT dt_update, email, endereco, dt_nascimento, idade, grupo_idade, nome, profissao, sexo, telefone
+  FROM silver"""
+
+GOLD_BY_DAY_GROUP_SEX_SQL = f"""WITH {c.BRONZE_SQL_CTE}, {c.SILVER_SQL_CTE}
+{c.gold_sql()}"""

@@ -294,3 +294,116 @@ def sampled_gold_estimate(
             "sample_rows",
         )
     )
+
+
+# --- DuckDB SQL stating each job's result -------------------------------
+_B = c.BRONZE_SQL_CTE
+_S = c.SILVER_SQL_CTE
+
+TEMPORAL_PARSING_SQL = f"""
+SELECT DISTINCT source_file, record_pos, dt_update AS dt_update_text,
+       {c.time_sql('dt_update')} AS dt_update,
+       CAST({c.time_sql('dt_update')} AS DATE) AS dt_base,
+       nascimento AS nascimento_text, {c.birth_sql('nascimento')} AS dt_nascimento
+  FROM user_landing"""
+
+AGE_YEARS_SQL = f"""WITH {_B}
+SELECT DISTINCT source_file, record_pos, dt_nascimento,
+       CAST(date_diff('day', dt_nascimento, {c.SQL_RUN_DATE}) AS INTEGER) AS days,
+       {c.age_sql('dt_nascimento', c.SQL_RUN_DATE)} AS idade
+  FROM bronze"""
+
+AGE_GROUPS_SQL = f"""WITH {_B}, {_S}
+SELECT grupo_idade, CAST(count(*) AS BIGINT) AS records, CAST(count(idade) AS BIGINT) AS with_age,
+       min(idade) AS min_idade, max(idade) AS max_idade
+  FROM silver GROUP BY grupo_idade"""
+
+AGE_HISTOGRAM_SQL = f"""WITH {_B}, {_S}
+SELECT idade, CAST(count(*) AS BIGINT) AS records,
+       count(*) / (SELECT count(*) FROM silver) AS share
+  FROM silver GROUP BY idade"""
+
+GOLD_MONTHLY_SQL = f"""WITH {_B}, {_S}
+SELECT CAST(date_trunc('month', dt_update) AS DATE) AS dt_month, grupo_idade, sexo,
+       {c.mean_sql()} AS idade_media, CAST(count(*) AS BIGINT) AS total_users
+  FROM silver GROUP BY ALL"""
+
+GOLD_ROLLUP_SQL = f"""WITH {_B}, {_S}, d AS (SELECT CAST(dt_update AS DATE) AS dt_base, * FROM silver)
+SELECT CASE grouping(dt_base, grupo_idade, sexo) WHEN 0 THEN 'group' WHEN 1 THEN 'day_group'
+            WHEN 3 THEN 'day' ELSE 'all' END AS rollup_level,
+       dt_base, grupo_idade, sexo, {c.mean_sql()} AS idade_media, CAST(count(*) AS BIGINT) AS total_users
+  FROM d GROUP BY ROLLUP (dt_base, grupo_idade, sexo)"""
+
+DAILY_USER_COUNTS_SQL = f"""
+WITH k AS (SELECT CAST({c.time_sql('dt_update')} AS DATE) AS dt_base, {c.email_key_sql('email')} AS k
+             FROM user_landing),
+     per AS (SELECT dt_base, k, count(*) AS n FROM k GROUP BY ALL)
+SELECT dt_base, CAST(sum(n) AS BIGINT) AS records, CAST(count(k) AS BIGINT) AS distinct_emails,
+       coalesce(max(CASE WHEN k IS NOT NULL THEN n END), 0) / sum(n) AS hot_share
+  FROM per GROUP BY dt_base"""
+
+_AS_OF_B = f"({c.SQL_RUN_DATE} + INTERVAL 365 DAY)"
+
+_TWO_RUNS = f"""{_B}, {c.silver_sql_cte(c.SQL_RUN_DATE, 'silver_a')}, {c.silver_sql_cte(_AS_OF_B, 'silver_b')},
+ga AS ({c.gold_sql('silver_a')}), gb AS ({c.gold_sql('silver_b')})"""
+
+GOLD_BETWEEN_RUNS_SQL = f"""WITH {_TWO_RUNS}
+SELECT coalesce(ga.dt_base, gb.dt_base) AS dt_base, coalesce(ga.grupo_idade, gb.grupo_idade) AS grupo_idade,
+       coalesce(ga.sexo, gb.sexo) AS sexo,
+       coalesce(ga.total_users, 0) AS users_a, coalesce(gb.total_users, 0) AS users_b,
+       ga.idade_media AS mean_a, gb.idade_media AS mean_b,
+       (coalesce(ga.total_users, 0) <> coalesce(gb.total_users, 0))
+         OR (ga.idade_media IS DISTINCT FROM gb.idade_media) AS changed
+  FROM ga FULL OUTER JOIN gb
+    ON ga.dt_base IS NOT DISTINCT FROM gb.dt_base AND ga.grupo_idade = gb.grupo_idade
+   AND ga.sexo IS NOT DISTINCT FROM gb.sexo"""
+
+AGE_BAND_TRANSITIONS_SQL = f"""WITH {_B}
+SELECT {c.group_sql(c.age_sql('dt_nascimento', c.SQL_RUN_DATE))} AS group_a,
+       {c.group_sql(c.age_sql('dt_nascimento', _AS_OF_B))} AS group_b,
+       CAST(count(*) AS BIGINT) AS records
+  FROM bronze GROUP BY ALL"""
+
+GOLD_AS_OF_SERIES_SQL = f"""WITH {_B},
+dates AS (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {', '.join(f"('{d}')" for d in DEFAULT_SERIES)}) t(d)),
+aged AS (SELECT dates.as_of, bronze.*, {c.age_sql('dt_nascimento', 'dates.as_of')} AS idade
+           FROM bronze CROSS JOIN dates),
+s AS (SELECT *, {c.group_sql('idade')} AS grupo_idade FROM aged)
+SELECT as_of, CAST(dt_update AS DATE) AS dt_base, grupo_idade, sexo,
+       {c.mean_sql()} AS idade_media, CAST(count(*) AS BIGINT) AS total_users
+  FROM s GROUP BY ALL"""
+
+HOT_KEY_GOLD_SQL = f"""WITH {_B}, {_S}
+{c.gold_sql(f"(SELECT * FROM silver WHERE {c.email_key_sql('email')} IS DISTINCT FROM '{TEST_EMAIL}')")}"""
+
+GOLD_AGE_AT_RECORD_TIME_SQL = f"""WITH {_B},
+s AS (SELECT a.*, {c.group_sql('a.idade')} AS grupo_idade
+        FROM (SELECT *, {c.age_sql('dt_nascimento', 'CAST(dt_update AS DATE)')} AS idade FROM bronze) a)
+{c.gold_sql('s')}"""
+
+USERS_PER_LANDING_FILE_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT record_pos) AS BIGINT) AS distinct_positions,
+       min({c.time_sql('dt_update')}) AS first_update, max({c.time_sql('dt_update')}) AS last_update,
+       {c.stamp_sql('source_file')} AS written_at
+  FROM user_landing GROUP BY source_file"""
+
+TOP_EMAILS_SQL = f"""
+WITH k AS (SELECT {c.email_key_sql('email')} AS email, source_file FROM user_landing),
+     per AS (SELECT email, CAST(count(*) AS BIGINT) AS records,
+                    CAST(count(DISTINCT source_file) AS BIGINT) AS files
+               FROM k WHERE email IS NOT NULL GROUP BY email),
+     ranked AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, email) AS INTEGER) AS email_rank, *
+                  FROM per)
+SELECT email_rank, email, records, files FROM ranked WHERE email_rank <= 20"""
+
+LATE_ARRIVING_RECORDS_SQL = f"""
+WITH r AS (SELECT source_file, {c.time_sql('dt_update')} AS ts, {c.stamp_sql('source_file')} AS written
+             FROM user_landing),
+     l AS (SELECT CAST(ts AS DATE) AS dt_base, source_file, epoch_us(written) - epoch_us(ts) AS lag_us
+             FROM r WHERE ts IS NOT NULL)
+SELECT dt_base, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE lag_us > 3600000000) AS BIGINT) AS late_records,
+       CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_seconds,
+       CAST(count(DISTINCT source_file) FILTER (WHERE lag_us > 3600000000) AS BIGINT) AS late_files
+  FROM l GROUP BY dt_base"""
