@@ -196,3 +196,32 @@ def gold_incremental_refresh(
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log.append_ok(new_files.select("source_file").distinct(), _new_run_id(), started, "bronze")
     return read_table(spark, gold_path, GOLD, fmt)
+
+
+# --- DuckDB SQL stating each job's result -------------------------------
+LOAD_RUNS_SUMMARY_SQL = """
+SELECT run_id, CAST(count(DISTINCT source_file) AS BIGINT) AS files,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE status = 'running') AS BIGINT) AS running,
+       min(started_at) AS first_start, max(finished_at) AS last_finish,
+       bool_or(status = 'running') AS stopped
+  FROM load_log GROUP BY run_id"""
+
+PENDING_LANDING_FILES_SQL = """
+WITH files AS (SELECT source_file, CAST(count(*) AS BIGINT) AS records FROM user_landing GROUP BY ALL),
+     a AS (SELECT source_file, count(*) AS attempts, bool_or(status = 'ok') AS any_ok,
+                  arg_max(status, (started_at, load_id)) AS last_status
+             FROM load_log WHERE layer = 'bronze' GROUP BY ALL)
+SELECT files.source_file, files.records, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts,
+       CASE WHEN a.any_ok THEN 'loaded' WHEN a.last_status = 'running' THEN 'stopped'
+            WHEN a.attempts > 0 THEN 'failed' ELSE 'new' END AS state
+  FROM files LEFT JOIN a USING (source_file)"""
+
+INCREMENTAL_BRONZE_LOAD_SQL = f"""WITH {c.BRONZE_SQL_CTE}
+SELECT source_file, dt_update, email, endereco, dt_nascimento, nome, profissao, sexo, telefone
+  FROM bronze
+ WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE layer = 'bronze' AND status = 'ok')"""
+
+GOLD_INCREMENTAL_REFRESH_SQL = f"""WITH {c.BRONZE_SQL_CTE}, {c.SILVER_SQL_CTE}
+{c.gold_sql()}"""

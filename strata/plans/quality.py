@@ -114,3 +114,61 @@ def reuploaded_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects whose body repeats an earlier object's body."""
     c.start(spark)
     return obj.reuploaded_objects(landing_objects(spark, tables_dir))
+
+
+# --- DuckDB SQL stating each job's result -------------------------------
+_FIELDS = ["nome", "sexo", "endereco", "telefone", "email", "foto", "nascimento", "profissao", "dt_update"]
+
+LANDING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) - count({f}) AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE {f} = '') AS BIGINT) AS empties,
+       CAST(count(DISTINCT {f}) AS BIGINT) AS distinct_values,
+       CAST(min(length({f})) AS INTEGER) AS min_length, CAST(max(length({f})) AS INTEGER) AS max_length
+  FROM user_landing"""
+    for f in _FIELDS
+)
+
+LANDING_VALIDATION_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM user_landing),
+     t AS (SELECT *, {c.time_sql('dt_update')} AS ts, {c.birth_sql('nascimento')} AS born FROM r),
+     f AS (SELECT source_file, record_pos,
+                  ts IS NULL AS bad_time,
+                  born IS NULL AS bad_birth,
+                  coalesce(born > CAST(ts AS DATE), false) AS future_birth,
+                  NOT coalesce(sexo IN ('M', 'F'), false) AS bad_sexo,
+                  NOT coalesce(regexp_full_match(email, '[^@\\s]+@[^@\\s]+'), false) AS bad_email,
+                  nome IS NULL OR regexp_full_match(nome, '\\s*') AS missing_name
+             FROM t)
+SELECT *, NOT (bad_time OR bad_birth OR future_birth OR bad_sexo OR bad_email OR missing_name) AS valid
+  FROM f"""
+
+LANDING_QUARANTINE_SQL = f"""
+WITH t AS (SELECT DISTINCT source_file, record_pos, dt_update, nascimento,
+                  {c.time_sql('dt_update')} IS NULL AS bad_t,
+                  nascimento IS NOT NULL AND {c.birth_sql('nascimento')} IS NULL AS bad_b
+             FROM user_landing)
+SELECT source_file, record_pos,
+       list_filter([CASE WHEN bad_t THEN 'dt_update' END, CASE WHEN bad_b THEN 'nascimento' END],
+                   lambda x: x IS NOT NULL) AS reasons,
+       dt_update, nascimento
+  FROM t WHERE bad_t OR bad_b"""
+
+REPEATED_RECORDS_SQL = f"""
+SELECT {', '.join(_FIELDS)}, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS files
+  FROM user_landing GROUP BY ALL HAVING count(*) >= 2"""
+
+REDELIVERED_FILES_SQL = f"""
+WITH d AS (SELECT DISTINCT source_file, record_pos, {', '.join(_FIELDS)} FROM user_landing),
+     content AS (SELECT source_file, CAST(count(*) AS BIGINT) AS records,
+                        list(struct_pack(record_pos, {', '.join(_FIELDS)})
+                             ORDER BY record_pos, {', '.join(_FIELDS)}) AS body
+                   FROM d GROUP BY source_file),
+     grp AS (SELECT body, CAST(count(*) AS BIGINT) AS group_files, min(source_file) AS original
+               FROM content GROUP BY body HAVING count(*) >= 2)
+SELECT content.source_file, grp.original, grp.group_files, content.records
+  FROM content JOIN grp ON content.body = grp.body"""
+
+BRONZE_DEDUP_SQL = f"""WITH {c.BRONZE_SQL_CTE}
+SELECT DISTINCT dt_update, email, endereco, dt_nascimento, nome, profissao, sexo, telefone FROM bronze"""

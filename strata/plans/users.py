@@ -107,3 +107,61 @@ def user_identity_clusters(spark: SparkSession, tables_dir: str, max_links: int
     """E-mails grouped into people through shared phone numbers."""
     c.start(spark)
     return identity.identity_clusters(c.landing(spark, tables_dir), max_links)
+
+
+# --- DuckDB SQL stating each job's result -------------------------------
+_WINNERS_CTE = f"""
+k AS (SELECT {c.email_key_sql('email')} AS key, {c.time_sql('dt_update')} AS dt_update, source_file,
+             record_pos, nome, sexo, endereco, telefone, {c.birth_sql('nascimento')} AS dt_nascimento,
+             profissao
+        FROM user_landing),
+w AS (SELECT key, arg_max(k, (dt_update, source_file, record_pos)) AS r
+        FROM k WHERE key IS NOT NULL AND dt_update IS NOT NULL GROUP BY key),
+plan AS (SELECT u.email AS c_email, u.dt_update AS c_dt_update, w.key, w.r,
+                CASE WHEN u.email IS NULL THEN 'insert' WHEN w.key IS NULL THEN 'keep'
+                     WHEN w.r.dt_update > u.dt_update THEN 'update' ELSE 'keep' END AS action
+           FROM users_current u FULL OUTER JOIN w ON u.email = w.key)"""
+
+UPSERT_CHANGE_COUNTS_SQL = f"""WITH {_WINNERS_CTE}
+SELECT CAST(count(*) FILTER (WHERE action = 'insert') AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE action = 'update') AS BIGINT) AS updated,
+       CAST(count(*) FILTER (WHERE c_email IS NOT NULL AND action = 'keep') AS BIGINT) AS unchanged,
+       (SELECT CAST(count(*) AS BIGINT) FROM k WHERE key IS NULL OR dt_update IS NULL) AS skipped_rows
+  FROM plan"""
+
+MERGED_USERS_SQL = f"""WITH {_WINNERS_CTE}
+SELECT coalesce(p.c_email, p.key) AS email,
+       CASE WHEN p.action = 'keep' THEN u.nome ELSE p.r.nome END AS nome,
+       CASE WHEN p.action = 'keep' THEN u.sexo ELSE p.r.sexo END AS sexo,
+       CASE WHEN p.action = 'keep' THEN u.endereco ELSE p.r.endereco END AS endereco,
+       CASE WHEN p.action = 'keep' THEN u.telefone ELSE p.r.telefone END AS telefone,
+       CASE WHEN p.action = 'keep' THEN u.dt_nascimento ELSE p.r.dt_nascimento END AS dt_nascimento,
+       CASE WHEN p.action = 'keep' THEN u.profissao ELSE p.r.profissao END AS profissao,
+       CASE WHEN p.action = 'keep' THEN u.dt_update ELSE p.r.dt_update END AS dt_update
+  FROM plan p LEFT JOIN users_current u ON u.email = p.c_email"""
+
+CURRENT_USER_DEMOGRAPHICS_SQL = f"""
+WITH m AS ({MERGED_USERS_SQL}),
+     a AS (SELECT sexo, {c.age_sql('dt_nascimento', c.SQL_RUN_DATE)} AS idade FROM m)
+SELECT {c.group_sql('idade')} AS grupo_idade, sexo, CAST(count(*) AS BIGINT) AS people,
+       {c.mean_sql()} AS idade_media
+  FROM a GROUP BY ALL"""
+
+USER_CHANGE_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT {c.email_key_sql('email')} AS email, {c.time_sql('dt_update')} AS ts,
+                  source_file, record_pos, nome, sexo, endereco, telefone, nascimento, profissao
+             FROM user_landing),
+     o AS (SELECT *, lag(struct_pack(nome, sexo, endereco, telefone, nascimento, profissao))
+                       OVER (PARTITION BY email ORDER BY ts, source_file, record_pos) AS prev,
+                     row_number() OVER (PARTITION BY email ORDER BY ts, source_file, record_pos) AS rn
+             FROM r WHERE email IS NOT NULL AND ts IS NOT NULL),
+     v AS (SELECT * FROM o
+            WHERE rn = 1
+               OR prev.nome IS DISTINCT FROM nome OR prev.sexo IS DISTINCT FROM sexo
+               OR prev.endereco IS DISTINCT FROM endereco OR prev.telefone IS DISTINCT FROM telefone
+               OR prev.nascimento IS DISTINCT FROM nascimento OR prev.profissao IS DISTINCT FROM profissao)
+SELECT email, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY email ORDER BY ts, source_file, record_pos) AS valid_to,
+       nome, sexo, endereco, telefone, nascimento, profissao,
+       lead(ts) OVER (PARTITION BY email ORDER BY ts, source_file, record_pos) IS NULL AS is_current
+  FROM v"""
