@@ -225,3 +225,8 @@ SELECT source_file, dt_update, email, endereco, dt_nascimento, nome, profissao,
 
 GOLD_INCREMENTAL_REFRESH_SQL = f"""WITH {c.BRONZE_SQL_CTE}, {c.SILVER_SQL_CTE}
 {c.gold_sql()}"""
+
+# Bronze rows with their landing file, every landing row once.
+STREAMED_BRONZE_SQL = f"""WITH {c.BRONZE_SQL_CTE}
+SELECT source_file, dt_update, email, endereco, dt_nascimento, nome, profissao, sexo, telefone
+  FROM bronze"""

@@ -172,3 +172,6 @@ SELECT content.source_file, grp.original, grp.group_files, content.records
 
 BRONZE_DEDUP_SQL = f"""WITH {c.BRONZE_SQL_CTE}
 SELECT DISTINCT dt_update, email, endereco, dt_nascimento, nome, profissao, sexo, telefone FROM bronze"""
+
+# Distinct landing records on the nine fields.
+DISTINCT_RECORDS_SQL = f"SELECT DISTINCT {', '.join(_FIELDS)} FROM user_landing"

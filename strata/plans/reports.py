@@ -407,3 +407,10 @@ SELECT dt_base, CAST(count(*) AS BIGINT) AS records,
        CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_seconds,
        CAST(count(DISTINCT source_file) FILTER (WHERE lag_us > 3600000000) AS BIGINT) AS late_files
   FROM l GROUP BY dt_base"""
+
+# Rows and late rows per hour of parsed record time.
+HOURLY_LANDING_COUNTS_SQL = f"""
+WITH r AS (SELECT {c.time_sql('dt_update')} AS ts, {c.stamp_sql('source_file')} AS written FROM user_landing)
+SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE epoch_us(written) - epoch_us(ts) > 3600000000) AS BIGINT) AS late_records
+  FROM r WHERE ts IS NOT NULL GROUP BY 1"""
