@@ -48,5 +48,5 @@ def small_tables():
 
 
 @pytest.fixture()
-def lake(tmp_path):
+def lake_dir(tmp_path):
     return str(tmp_path / "lake")
