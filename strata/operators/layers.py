@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.ages import age_group, age_years
 from strata.functions.temporal import birth_date, record_day, record_time
-from strata.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
+from strata.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
 AsOf = dt.date | str | Column | None
 
@@ -119,6 +119,3 @@ def gold_rollup(silver: DataFrame) -> DataFrame:
         .select("rollup_level", *GOLD_COLUMNS)
     )
 
-
-def bronze_columns() -> list[str]:
-    return list(BRONZE_COLUMNS)

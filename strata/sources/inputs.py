@@ -23,9 +23,23 @@ def user_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "user_landing")
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions.
+
+    Parsing JSON bodies is CPU-bound, and a small table stored as a single
+    row group scans as one task.  Large inputs split into many more scan
+    partitions than cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landing_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw objects of the object-store landing zone, one JSON body each."""
-    return read_input(spark, tables_dir, "landing_objects")
+    """Raw objects of the object-store landing zone, one JSON body each,
+    spread over the cores when the table is small."""
+    return spread_small(read_input(spark, tables_dir, "landing_objects"))
 
 
 def users_current(spark: SparkSession, tables_dir: str) -> DataFrame:

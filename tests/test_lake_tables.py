@@ -11,7 +11,6 @@ from strata.plans import lake, loads, refresh, users
 from strata.plans import common as c
 from strata.sources.inputs import load_log
 from strata.sources.tables import file_metrics, read_table
-from strata.schemas import GOLD
 
 
 def test_gold_partitions_replaced_and_values_survive(spark, tables, lake_dir):

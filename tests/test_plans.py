@@ -2,7 +2,7 @@
 
 from strata.operators.layers import to_gold
 from strata.plans import common as c
-from strata.plans import lake, quality, refresh, reports, users
+from strata.plans import lake, quality, reports, users
 
 
 def plan_of(df):
