@@ -122,3 +122,24 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
     return prints.join(groups, ["records", "s1", "s2"]).select(
         "source_file", "original", "group_files", "records"
     )
+
+
+RULES = ["bad_time", "bad_birth", "future_birth", "bad_sexo", "bad_email", "missing_name"]
+
+
+def validation_summary(landing: DataFrame) -> DataFrame:
+    """Per day of record time (NULL for unparseable times) and rule: the
+    day's records and how many break the rule, to trend data quality."""
+    flagged = validation_flags(landing).join(
+        landing.select(
+            "source_file", "record_pos", record_day(record_time("dt_update")).alias("dt_base")
+        ).dropDuplicates(["source_file", "record_pos"]),
+        ["source_file", "record_pos"],
+    )
+    per_day = flagged.groupBy("dt_base").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.sum(F.col(r).cast("int")).cast("bigint").alias(r) for r in RULES],
+    )
+    return per_day.unpivot(
+        ids=["dt_base", "records"], values=RULES, variableColumnName="rule", valueColumnName="failing"
+    ).select("dt_base", "rule", "records", "failing")

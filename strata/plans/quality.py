@@ -28,6 +28,13 @@ def landing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.validation_flags(rec)
 
 
+def landing_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and validation rule: records and how many break the rule."""
+    c.start(spark)
+    rec = c.landing(spark, tables_dir).dropDuplicates(["source_file", "record_pos"])
+    return q.validation_summary(rec)
+
+
 def landing_quarantine(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write parseable rows to bronze and the rest, with reasons, to a
     quarantine table; return the quarantine (one row per record)."""
@@ -175,3 +182,15 @@ SELECT DISTINCT dt_update, email, endereco, dt_nascimento, nome, profissao, sexo
 
 # Distinct landing records on the nine fields.
 DISTINCT_RECORDS_SQL = f"SELECT DISTINCT {', '.join(_FIELDS)} FROM user_landing"
+
+# Records and rule failures per day of record time.
+LANDING_VALIDATION_SUMMARY_SQL = f"""
+WITH v AS ({LANDING_VALIDATION_SQL}),
+     d AS (SELECT DISTINCT source_file, record_pos, CAST({c.time_sql('dt_update')} AS DATE) AS dt_base
+             FROM user_landing),
+     j AS (SELECT d.dt_base, v.* FROM v JOIN d USING (source_file, record_pos)),
+     per AS (SELECT dt_base, CAST(count(*) AS BIGINT) AS records,
+                    {', '.join(f"CAST(sum(CAST({r} AS INTEGER)) AS BIGINT) AS {r}" for r in q.RULES)}
+               FROM j GROUP BY dt_base)
+SELECT dt_base, rule, records, failing
+  FROM per UNPIVOT INCLUDE NULLS (failing FOR rule IN ({', '.join(q.RULES)}))"""

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (quality.landing_profile, quality.LANDING_PROFILE_SQL),
     (quality.landing_validation, quality.LANDING_VALIDATION_SQL),
+    (quality.landing_validation_summary, quality.LANDING_VALIDATION_SUMMARY_SQL),
     (quality.landing_quarantine, quality.LANDING_QUARANTINE_SQL),
     (quality.repeated_records, quality.REPEATED_RECORDS_SQL),
     (quality.redelivered_files, quality.REDELIVERED_FILES_SQL),
