@@ -41,8 +41,9 @@ def _not_blank(c: Column) -> Column:
     return c.isNotNull() & ~c.rlike(r"^\s*$")
 
 
-def validation_flags(landing: DataFrame) -> DataFrame:
-    """Every landing record with one flag per rule it breaks and ``valid``."""
+def validation_flags(landing: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Every landing record with one flag per rule it breaks and ``valid``;
+    ``extra`` adds named columns computed in the same projection."""
     ts = record_time("dt_update")
     born = birth_date("nascimento")
     flags = {
@@ -53,7 +54,8 @@ def validation_flags(landing: DataFrame) -> DataFrame:
         "bad_email": ~F.coalesce(F.col("email").rlike(r"^[^@\s]+@[^@\s]+$"), F.lit(False)),
         "missing_name": ~_not_blank(F.col("nome")),
     }
-    out = landing.select("source_file", "record_pos", *[v.alias(k) for k, v in flags.items()])
+    more = [v.alias(k) for k, v in (extra or {}).items()]
+    out = landing.select("source_file", "record_pos", *more, *[v.alias(k) for k, v in flags.items()])
     any_flag = F.lit(False)
     for k in flags:
         any_flag = any_flag | F.col(k)
@@ -130,12 +132,7 @@ RULES = ["bad_time", "bad_birth", "future_birth", "bad_sexo", "bad_email", "miss
 def validation_summary(landing: DataFrame) -> DataFrame:
     """Per day of record time (NULL for unparseable times) and rule: the
     day's records and how many break the rule, to trend data quality."""
-    flagged = validation_flags(landing).join(
-        landing.select(
-            "source_file", "record_pos", record_day(record_time("dt_update")).alias("dt_base")
-        ).dropDuplicates(["source_file", "record_pos"]),
-        ["source_file", "record_pos"],
-    )
+    flagged = validation_flags(landing, {"dt_base": record_day(record_time("dt_update"))})
     per_day = flagged.groupBy("dt_base").agg(
         F.count(F.lit(1)).alias("records"),
         *[F.sum(F.col(r).cast("int")).cast("bigint").alias(r) for r in RULES],

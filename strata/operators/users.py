@@ -20,6 +20,7 @@ from strata.functions.temporal import record_time
 from strata.operators.layers import mean_age, to_bronze
 from strata.operators.sequences import next_value, previous_value
 from strata.schemas import USERS_COLUMNS
+from strata.session import ensure_checkpoint_dir
 
 PROFILE_FIELDS = ["nome", "sexo", "endereco", "telefone", "dt_nascimento", "profissao"]
 
@@ -132,12 +133,16 @@ def change_history(landing: DataFrame) -> DataFrame:
     rows = rows.withColumn("_hour", F.date_trunc("hour", F.col("ts"))).withColumn(
         "_profile", F.struct(*HISTORY_FIELDS)
     )
+    # Each neighbour search reads its input twice (rows and bucket edges):
+    # checkpoint the inputs so the landing table is scanned once.
+    ensure_checkpoint_dir(landing.sparkSession)
+    rows = rows.checkpoint()
     order = ["ts", "source_file", "record_pos"]
     with_prev = previous_value(rows, "email", "_hour", order, "_profile", "_prev")
     same = F.lit(True)
     for f in HISTORY_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col(f"_prev.{f}"))
-    starts = with_prev.where(F.col("_prev").isNull() | ~same)
+    starts = with_prev.where(F.col("_prev").isNull() | ~same).drop("_prev", "_profile").checkpoint()
     with_next = next_value(starts, "email", "_hour", order, "ts", "valid_to")
     return with_next.select(
         "email",
