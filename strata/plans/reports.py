@@ -34,6 +34,24 @@ def _unique_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["source_file", "record_pos"])
 
 
+def bronze_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze layer computed in memory, without writing it."""
+    c.start(spark)
+    return c.bronze(spark, tables_dir)
+
+
+def silver_users(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The silver layer computed in memory at ``as_of``."""
+    c.start(spark)
+    return c.silver(spark, tables_dir, as_of)
+
+
+def gold_users(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The gold layer computed in memory at ``as_of``."""
+    c.start(spark)
+    return layers.to_gold(c.silver(spark, tables_dir, as_of))
+
+
 def temporal_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing record's time and birth date parsed from text, and its day."""
     c.start(spark)

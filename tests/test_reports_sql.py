@@ -9,6 +9,9 @@ CASES = [
     (refresh.landing_to_bronze, refresh.LANDING_TO_BRONZE_SQL),
     (refresh.bronze_to_silver, refresh.BRONZE_TO_SILVER_SQL),
     (refresh.silver_to_gold, refresh.GOLD_BY_DAY_GROUP_SEX_SQL),
+    (reports.bronze_users, refresh.LANDING_TO_BRONZE_SQL),
+    (reports.silver_users, refresh.BRONZE_TO_SILVER_SQL),
+    (reports.gold_users, refresh.GOLD_BY_DAY_GROUP_SEX_SQL),
     (reports.temporal_parsing, reports.TEMPORAL_PARSING_SQL),
     (reports.age_years_report, reports.AGE_YEARS_SQL),
     (reports.age_groups, reports.AGE_GROUPS_SQL),
