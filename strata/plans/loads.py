@@ -144,12 +144,36 @@ def _bronze_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.parquet(bronze_path).select("source_file", *BRONZE_COLUMNS)
 
 
+def _run_partitions(spark: SparkSession, bronze_path: str) -> list[str]:
+    """Run ids with a committed partition under the bronze folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(bronze_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{RUN}="
+    return [
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+
+
 def _repair_log(spark, bronze_path, log: LoadLog, run_id, started) -> None:
-    """Log files whose rows are in bronze but that have no ``ok`` entry."""
-    in_bronze = spark.read.parquet(bronze_path).select("source_file").distinct()
-    unlogged = in_bronze.join(ld.loaded_files(log.all()), "source_file", "left_anti")
-    if unlogged.limit(1).count() > 0:
-        log.append_ok(unlogged, run_id, started, "bronze")
+    """Log files whose rows are in bronze but that have no ``ok`` entry.
+
+    Only run partitions whose run id the log does not know are read, so a
+    restart reads the rows of the stopped run, not the whole table.  The
+    run ids compared are folder names and logged ids: one per run.
+    """
+    present = _run_partitions(spark, bronze_path)
+    logged = {r.run_id for r in log.own().select("run_id").distinct().collect()}
+    unknown = [r for r in present if r not in logged]
+    if not unknown:
+        return
+    rows = spark.read.parquet(bronze_path).where(F.col(RUN).isin(unknown))
+    unlogged = rows.select("source_file").distinct().join(
+        ld.loaded_files(log.all()), "source_file", "left_anti"
+    )
+    log.append_ok(unlogged, run_id, started, "bronze")
 
 
 def gold_incremental_refresh(
@@ -184,14 +208,9 @@ def gold_incremental_refresh(
     days = silver.withColumn("_day", day).join(
         touched, F.col("_day").eqNullSafe(F.col("_touched")), "left_semi"
     )
-    refreshed = to_gold(days)
-    (
-        refreshed.repartition(spark.sparkContext.defaultParallelism, *GOLD_PARTITIONS)
-        .write.format(fmt)
-        .mode("overwrite")
-        .partitionBy(*GOLD_PARTITIONS)
-        .option("partitionOverwriteMode", "dynamic")
-        .save(gold_path)
+    write_table(
+        to_gold(days), gold_path, fmt, partition_by=GOLD_PARTITIONS, cluster=True,
+        partition_mode="dynamic",
     )
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log.append_ok(new_files.select("source_file").distinct(), _new_run_id(), started, "bronze")

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 VERSION = "version"
 
+# Upper bound on parallel writers of a clustered (summary) table.
+MAX_CLUSTER_WRITERS = 512
+
 
 def write_table(
     df: DataFrame,
@@ -25,11 +28,13 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     cluster: bool = False,
+    partition_mode: str = "static",
 ) -> None:
     """Write ``df`` to ``path``, replacing the whole table on overwrite.
 
-    A partitioned overwrite is static: every partition not in ``df`` is
-    removed.  With ``cluster`` (for small summary tables such as gold) rows
+    A partitioned overwrite is static by default: every partition not in
+    ``df`` is removed; with ``partition_mode="dynamic"`` only the partitions
+    present in ``df`` are replaced.  With ``cluster`` (for small summary tables such as gold) rows
     are first hash-partitioned by the partition columns over the cluster's
     default parallelism, so each partition directory gets exactly one file
     and the files are written in parallel.  Row-level tables are not
@@ -39,11 +44,11 @@ def write_table(
     """
     writer_df = df
     if partition_by and cluster:
-        writers = df.sparkSession.sparkContext.defaultParallelism
+        writers = min(df.sparkSession.sparkContext.defaultParallelism, MAX_CLUSTER_WRITERS)
         writer_df = df.repartition(writers, *partition_by)
     writer = writer_df.write.format(fmt).mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", partition_mode)
     if mode == "overwrite":
         writer = writer.option("overwriteSchema", "true")
     writer.save(path)

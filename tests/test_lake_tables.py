@@ -75,3 +75,20 @@ def test_users_upsert_rerun_changes_nothing(spark, tables, lake_dir):
     first = users.users_upsert(spark, tables, lake=lake_dir).collect()
     second = users.users_upsert(spark, tables, lake=lake_dir).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def _data_files(root):
+    out = set()
+    for folder, _dirs, files in os.walk(root):
+        out |= {os.path.join(folder, f) for f in files if f.endswith(".parquet")}
+    return out
+
+
+def test_gold_refresh_touches_only_new_days(spark, tables, lake_dir):
+    first = loads.gold_incremental_refresh(spark, tables, as_of="2024-07-01", lake=lake_dir)
+    files = _data_files(f"{lake_dir}/gold/users")
+    rows = sorted(map(tuple, first.collect()), key=str)
+    # Every landing file is now logged: a second refresh has no day to touch.
+    second = loads.gold_incremental_refresh(spark, tables, as_of="2024-07-01", lake=lake_dir)
+    assert _data_files(f"{lake_dir}/gold/users") == files
+    assert sorted(map(tuple, second.collect()), key=str) == rows
