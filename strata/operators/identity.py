@@ -3,8 +3,10 @@
 Connected components of the bipartite e-mail / phone graph, found by
 min-label propagation: every node repeatedly takes the smallest e-mail
 label among its neighbours until no label changes.  Each round is two
-joins and two grouped minimums over the links; labels are checkpointed
-every round so the plan does not grow with the number of rounds.
+joins and two grouped minimums over the links, then a pointer jump (an
+e-mail adopts its label's own label), which shortens a chain of length d
+to about log d rounds.  Labels are checkpointed every round so the plan
+does not grow with the number of rounds.
 
 Nodes with more than ``max_links`` distinct partners (a shared test
 account, a call-centre phone) link nothing, which also bounds the size
@@ -51,13 +53,21 @@ def components(emails: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
         offered = edges.join(phone_labels, "phone").groupBy("email").agg(
             F.min("label").alias("offer")
         )
+        stepped = labels.join(offered, "email", "left").select(
+            "email",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+        )
+        parents = stepped.select(F.col("email").alias("_parent"), F.col("label").alias("_up"))
         new = (
-            labels.join(offered, "email", "left")
+            stepped.join(parents, F.col("label") == F.col("_parent"), "left")
             .select(
                 "email",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_moved"),
+                F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"),
+                "_old",
             )
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .drop("_old")
             .checkpoint()
         )
         moved = new.where("_moved").limit(1).count()

@@ -67,3 +67,15 @@ def test_chain_and_hub(spark):
 
 def test_landing_table(spark, tables):
     _check(spark, c.landing(spark, tables), max_links=50)
+
+
+def test_long_chain(spark):
+    # A chain of 300 e-mails, each sharing a phone with the next.
+    base = dict.fromkeys(LANDING_FIELDS)
+    recs = []
+    for i in range(300):
+        recs.append((f"user{i:04d}@x.org", f"{10000000 + i}"))
+        recs.append((f"user{i:04d}@x.org", f"{10000000 + i + 1}"))
+    data = [tuple({**base, "email": e, "telefone": t}[f] for f in LANDING_FIELDS) for e, t in recs]
+    landing = spark.createDataFrame(data, ", ".join(f"{f} string" for f in LANDING_FIELDS))
+    _check(spark, landing, max_links=50)
