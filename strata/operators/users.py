@@ -35,18 +35,26 @@ def keyed_records(landing: DataFrame) -> DataFrame:
     )
 
 
+def winner_struct() -> Column:
+    """Ordering of a key's records: time, then file, then position."""
+    return F.struct("dt_update", "source_file", "record_pos", *PROFILE_FIELDS)
+
+
 def latest_per_key(landing: DataFrame) -> DataFrame:
     """The winning landing record of every key: ``key`` and ``w`` (a struct
     of ``dt_update, source_file, record_pos`` and the profile)."""
     rows = keyed_records(landing).where("usable")
-    w = F.struct("dt_update", "source_file", "record_pos", *PROFILE_FIELDS)
-    return rows.groupBy("key").agg(F.max(w).alias("w"))
+    return rows.groupBy("key").agg(F.max(winner_struct()).alias("w"))
 
 
 def merge_plan(current: DataFrame, landing: DataFrame) -> DataFrame:
     """Current rows fully outer-joined with the winners, with the action of
     each key: ``insert``, ``update`` or ``keep``."""
-    winners = latest_per_key(landing)
+    return winners_plan(current, latest_per_key(landing))
+
+
+def winners_plan(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """As :func:`merge_plan`, from already computed ``key, w`` winners."""
     cur = current.select(*[F.col(c).alias(f"c_{c}") for c in USERS_COLUMNS])
     joined = cur.join(winners, cur["c_email"] == winners["key"], "full_outer")
     action = (
@@ -63,7 +71,14 @@ def merge_users(
 ) -> DataFrame:
     """The merged user table: new keys inserted, keys with a later landing
     record updated (NULLs included), every other row kept as it was."""
-    plan = merge_plan(current, landing)
+    return merge_winners(current, latest_per_key(landing), merge_id, loaded_at)
+
+
+def merge_winners(
+    current: DataFrame, winners: DataFrame, merge_id: Column | int, loaded_at: dt.datetime
+) -> DataFrame:
+    """As :func:`merge_users`, from already computed ``key, w`` winners."""
+    plan = winners_plan(current, winners)
     written = F.col("action") != "keep"
     merge_id = F.lit(merge_id) if isinstance(merge_id, int) else merge_id
 

@@ -69,6 +69,37 @@ def merge_into(
     return read_table(spark, target, USERS)
 
 
+def upsert_winners(
+    spark: SparkSession,
+    base: str,
+    winners: DataFrame,
+    start_version: int = 0,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Write the next version of a user table for keys whose overall
+    winning record changed.
+
+    ``winners`` holds, per touched key, the winner over every record seen
+    so far (``key, w``).  Each touched key is merged from its row in version
+    ``start_version`` (the table as a stream found it), so ties between
+    records that arrive in different batches are broken as in one batch
+    merge; untouched keys keep their current rows.
+    """
+    versions = table_versions(spark, base)
+    current = read_table(spark, f"{base}/{MERGE_DIR}{versions[-1]}", USERS)
+    start = read_table(spark, f"{base}/{MERGE_DIR}{start_version}", USERS)
+    touched = winners.select(F.col("key").alias("_touched"))
+    kept = current.join(touched, F.col("email") == F.col("_touched"), "left_anti")
+    origin = start.join(touched, F.col("email") == F.col("_touched"), "left_semi")
+    # One scalar: the largest merge id stored so far.
+    next_id = current.agg(F.coalesce(F.max("merge_id"), F.lit(0)).alias("_m")).first()["_m"] + 1
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    merged = us.merge_winners(origin, winners, int(next_id), loaded_at)
+    target = f"{base}/{MERGE_DIR}{versions[-1] + 1}"
+    write_table(kept.unionByName(merged), target)
+    return read_table(spark, target, USERS)
+
+
 def start_table(spark: SparkSession, base: str, current: DataFrame) -> None:
     """Seed a lake user table with an existing table as version 0."""
     if not table_versions(spark, base):

@@ -13,7 +13,8 @@ from strata.functions.temporal import file_stamp, record_day, record_time
 from strata.operators import objects as obj
 from strata.operators.layers import gold_aggregates, to_bronze, to_silver
 from strata.plans import common as c
-from strata.plans.users import merge_into, read_users
+from strata.operators import users as us
+from strata.plans.users import read_users, table_versions, upsert_winners
 from strata.schemas import BRONZE_COLUMNS, GOLD, GOLD_PARTITIONS, LANDING_FIELDS, LISTED_LANDING
 from strata.session import use_utc
 from strata.sources.tables import path_exists, read_table, write_table
@@ -264,22 +265,39 @@ def object_ingest_stream(
     return spark.read.parquet(bronze_dir).select("object_key", "record_pos", *BRONZE_COLUMNS)
 
 
+def pinned_start_version(spark: SparkSession, checkpoint: str, users_dir: str) -> int:
+    """The user-table version a merge stream started from, kept beside its
+    checkpoint so restarts merge from the same table."""
+    path = f"{checkpoint.rstrip('/')}-start"
+    if path_exists(spark, path):
+        return int(spark.read.json(path).first()["version"])
+    version = table_versions(spark, users_dir)[-1]
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.json(path)
+    return version
+
+
 def upsert_stream(
     spark: SparkSession, drop_dir: str, users_dir: str, checkpoint: str, files_per_batch: int = 8
 ) -> DataFrame:
-    """Merge streamed landing records into a versioned user table.
-
-    Every batch merges into the latest version and writes the next one; a
-    batch replayed after a restart finds nothing later than what is stored
-    and changes no row.
+    """Keep a versioned user table merged with streamed landing records.
+
+    The stream's state holds every key's winning record so far (latest
+    time, then file, then position), kept with a partial aggregate so a hot
+    key costs one row per task.  Each batch merges the keys whose winner
+    changed into the table as it stood when the stream started and writes
+    the next version, so the final table equals one batch merge of all
+    records, and a batch replayed after a restart changes nothing.
     """
-    rows = read_landing_stream(spark, drop_dir, files_per_batch)
+    start = pinned_start_version(spark, checkpoint, users_dir)
+    rows = us.keyed_records(read_landing_stream(spark, drop_dir, files_per_batch)).where("usable")
+    winners = rows.groupBy("key").agg(F.max(us.winner_struct()).alias("w"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, users_dir, batch)
+        upsert_winners(spark, users_dir, batch, start_version=start)
 
     query = (
-        rows.writeStream.option("checkpointLocation", checkpoint)
+        winners.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
