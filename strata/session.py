@@ -7,6 +7,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are designed for.  Adaptive execution re-plans shuffles
+# at run time: it coalesces small partitions and splits a partition made
+# large by one hot key in sort-merge joins.  Streaming state lives in
+# RocksDB, off the JVM heap.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def use_utc(spark: SparkSession) -> None:
     """Landing times carry no zone and are read as UTC; pin the session to it.
 

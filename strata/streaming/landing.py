@@ -16,7 +16,7 @@ from strata.plans import common as c
 from strata.operators import users as us
 from strata.plans.users import read_users, table_versions, upsert_winners
 from strata.schemas import BRONZE_COLUMNS, GOLD, GOLD_PARTITIONS, LANDING_FIELDS, LISTED_LANDING
-from strata.session import use_utc
+from strata.session import RECOMMENDED_CONF, use_utc
 from strata.sources.tables import path_exists, read_table, write_table
 
 # Landing objects as dropped into the object stream's folder.
@@ -25,7 +25,6 @@ OBJECT_DROP_SCHEMA = (
     "etag string, body string"
 )
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 8) -> DataFrame:
@@ -53,7 +52,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     if spark.conf.get(key, None) in (None, "", default):
-        spark.conf.set(key, ROCKSDB)
+        spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
 def _run(query: StreamingQuery) -> None:
