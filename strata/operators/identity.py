@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import email_key, phone_digits
+from strata.operators.joins import join_checked
 from strata.session import ensure_checkpoint_dir
 
 
@@ -29,14 +30,16 @@ def links(landing: DataFrame, max_links: int = 50) -> tuple[DataFrame, DataFrame
     ).where(F.col("email").isNotNull())
     emails = rows.select("email").distinct()
     pairs = rows.where(F.col("phone").isNotNull()).distinct()
-    email_deg = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_de"))
-    phone_deg = pairs.groupBy("phone").agg(F.count(F.lit(1)).alias("_dp"))
-    kept = (
-        pairs.join(email_deg, "email")
-        .join(phone_deg, "phone")
-        .where((F.col("_de") <= max_links) & (F.col("_dp") <= max_links))
-        .select("email", "phone")
-    )
+    # Over-linked nodes are few: they are removed with checked broadcast
+    # anti-joins, so the pairs of a hot e-mail are never shuffled together.
+    heavy_emails = (
+        pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_links)
+    ).select("email")
+    heavy_phones = (
+        pairs.groupBy("phone").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_links)
+    ).select("phone")
+    kept = join_checked(pairs, heavy_emails, "email", "left_anti")
+    kept = join_checked(kept, heavy_phones, "phone", "left_anti")
     return emails, kept
 
 

@@ -1,0 +1,32 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may hold to be broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it holds
+    at most ``max_rows`` rows.
+
+    ``small`` is cached and counted first; beyond the bound the join is an
+    ordinary shuffle join, left to adaptive execution.  A broadcast join
+    never moves ``big``, so a key that holds a large share of ``big`` never
+    lands in one task.
+    """
+    small = small.persist()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.temporal import birth_date, record_day, record_time
+from strata.operators.joins import join_checked
 from strata.schemas import LANDING_FIELDS
 
 # Record fields that identify a record's content (all nine landing fields).
@@ -121,7 +122,7 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
     groups = prints.groupBy("records", "s1", "s2").agg(
         F.count(F.lit(1)).alias("group_files"), F.min("source_file").alias("original")
     ).where(F.col("group_files") >= 2)
-    return prints.join(groups, ["records", "s1", "s2"]).select(
+    return join_checked(prints, groups, ["records", "s1", "s2"]).select(
         "source_file", "original", "group_files", "records"
     )
 
