@@ -29,7 +29,9 @@ def links(landing: DataFrame, max_links: int = 50) -> tuple[DataFrame, DataFrame
         email_key(F.col("email")).alias("email"), phone_digits(F.col("telefone")).alias("phone")
     ).where(F.col("email").isNotNull())
     emails = rows.select("email").distinct()
-    pairs = rows.where(F.col("phone").isNotNull()).distinct()
+    # The links feed both degree counts and both filters: compute them once.
+    ensure_checkpoint_dir(landing.sparkSession)
+    pairs = rows.where(F.col("phone").isNotNull()).distinct().checkpoint()
     # Over-linked nodes are few: they are removed with checked broadcast
     # anti-joins, so the pairs of a hot e-mail are never shuffled together.
     heavy_emails = (
