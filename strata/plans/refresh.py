@@ -26,13 +26,13 @@ DEFAULT_FORMAT = "parquet"
 def write_bronze(bronze: DataFrame, root: str) -> DataFrame:
     """Bronze is always Parquet; returns the rows read back."""
     path = c.layer_path(root, "bronze")
-    write_table(bronze.select(*BRONZE.fieldNames()), path, "parquet")
+    write_table(bronze.select(*BRONZE.fieldNames()), path, "parquet", spread=True)
     return read_table(bronze.sparkSession, path, BRONZE, "parquet")
 
 
 def write_silver(silver: DataFrame, root: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     path = c.layer_path(root, "silver")
-    write_table(silver.select(*SILVER.fieldNames()), path, fmt)
+    write_table(silver.select(*SILVER.fieldNames()), path, fmt, spread=True)
     return read_table(silver.sparkSession, path, SILVER, fmt)
 
 

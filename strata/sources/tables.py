@@ -29,6 +29,7 @@ def write_table(
     mode: str = "overwrite",
     cluster: bool = False,
     partition_mode: str = "static",
+    spread: bool = False,
 ) -> None:
     """Write ``df`` to ``path``, replacing the whole table on overwrite.
 
@@ -40,9 +41,16 @@ def write_table(
     and the files are written in parallel.  Row-level tables are not
     clustered: one hot partition value would become one huge task.  Schema
     replacement is implicit for Parquet and requested explicitly for
-    formats that track a schema.
+    formats that track a schema.  With ``spread``, an unpartitioned write
+    whose plan yields fewer partitions than cores is first spread over the
+    cores (a small input scanned as one task); larger inputs are written
+    as they are partitioned, without a shuffle.
     """
     writer_df = df
+    if spread and not partition_by:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            writer_df = df.repartition(cores)
     if partition_by and cluster:
         writers = min(df.sparkSession.sparkContext.defaultParallelism, MAX_CLUSTER_WRITERS)
         writer_df = df.repartition(writers, *partition_by)
