@@ -86,18 +86,56 @@ def split_quarantine(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fit, held
 
 
+def fingerprint(cols: list[str], seed: str) -> Column:
+    """A 64-bit hash of the values and of which of them are NULL.
+
+    Spark's hashes skip NULL values, so the NULL pattern is hashed too;
+    otherwise ``(x, NULL)`` and ``(NULL, x)`` would collide.
+    """
+    flags = F.array(*[F.col(c).isNull() for c in cols])
+    return F.xxhash64(F.lit(seed), flags, *[F.col(c) for c in cols])
+
+
+def _with_prints(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.withColumn("_p1", fingerprint(cols, "a")).withColumn("_p2", fingerprint(cols, "b"))
+
+
+def repeat_candidates(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (rows whose values may repeat, rows whose values are
+    certainly unique), comparing 128-bit fingerprints.
+
+    Equal values always share a fingerprint, so a record held twice is
+    always a candidate; only the fingerprints are shuffled to count them,
+    and the set of repeated fingerprints joins back through a size-checked
+    broadcast.
+    """
+    printed = _with_prints(df, cols)
+    repeated = (
+        printed.groupBy("_p1", "_p2").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    ).select("_p1", "_p2")
+    candidates = join_checked(printed, repeated, ["_p1", "_p2"], "left_semi")
+    unique = join_checked(printed, repeated, ["_p1", "_p2"], "left_anti")
+    return candidates.drop("_p1", "_p2"), unique.drop("_p1", "_p2")
+
+
 def repeated_records(landing: DataFrame) -> DataFrame:
     """Records (nine fields, exact text, NULLs equal) held by two or more
-    rows, with the rows and distinct files holding them."""
-    per_file = landing.groupBy(*RECORD_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    rows, with the rows and distinct files holding them.  Only rows whose
+    fingerprint repeats are grouped on their full text."""
+    candidates, _ = repeat_candidates(landing.select(*RECORD_FIELDS, "source_file"), RECORD_FIELDS)
+    per_file = candidates.groupBy(*RECORD_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("n"))
     per_record = per_file.groupBy(*RECORD_FIELDS).agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("files")
     )
     return per_record.where(F.col("occurrences") >= 2)
 
 
-def _record_hash(seed: str) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("record_pos"), *[F.col(f) for f in RECORD_FIELDS])
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """``df.distinct()`` that shuffles only rows whose fingerprint repeats:
+    rows with a unique fingerprint are unique and pass straight through."""
+    cols = df.columns
+    candidates, unique = repeat_candidates(df, cols)
+    return unique.unionByName(candidates.dropDuplicates(cols))
 
 
 def redelivered_files(landing: DataFrame) -> DataFrame:
@@ -106,13 +144,14 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
 
     A file's content is summarised by an order-free fingerprint: the count
     of its distinct records and two sums of independent 64-bit record
-    hashes.  Files are grouped on the fingerprint, never compared pairwise,
-    and no file's records are collected.
+    hashes.  Only hashes are shuffled, files are grouped on the
+    fingerprint, never compared pairwise, and no file's records are
+    collected.
     """
-    distinct = landing.select("source_file", "record_pos", *RECORD_FIELDS).dropDuplicates()
-    hashed = distinct.select(
-        "source_file", _record_hash("a").alias("h1"), _record_hash("b").alias("h2")
-    )
+    cols = ["record_pos", *RECORD_FIELDS]
+    hashed = landing.select(
+        "source_file", fingerprint(cols, "a").alias("h1"), fingerprint(cols, "b").alias("h2")
+    ).dropDuplicates()
     # Sums wrap around in 64 bits; decimal sums keep them exact.
     prints = hashed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("records"),

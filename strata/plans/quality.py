@@ -66,7 +66,7 @@ def bronze_dedup(spark: SparkSession, tables_dir: str, lake: str | None = None)
     over the bronze layer."""
     c.start(spark)
     root = c.lake_root(spark, lake, "dedup")
-    return write_bronze(c.bronze(spark, tables_dir).dropDuplicates(BRONZE_COLUMNS), root)
+    return write_bronze(q.distinct_rows(c.bronze(spark, tables_dir).select(*BRONZE_COLUMNS)), root)
 
 
 def landing_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Fingerprint-first de-duplication against plain Spark distinct."""
+
+from collections import Counter
+
+from strata.operators.quality import distinct_rows, repeat_candidates
+
+
+def test_null_patterns_do_not_collide_and_copies_merge(spark):
+    rows = [
+        ("x", None, "z"), (None, "x", "z"), ("x", None, "z"), ("x", "", "z"),
+        (None, None, None), (None, None, None), ("dup", "dup", "dup"),
+    ] + [("hot", "key", "row")] * 50
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = Counter(tuple(r) for r in distinct_rows(df).collect())
+    want = Counter(tuple(r) for r in df.distinct().collect())
+    assert got == want
+    candidates, unique = repeat_candidates(df, df.columns)
+    assert candidates.count() + unique.count() == df.count()
+    assert {tuple(r) for r in unique.collect()} == {(None, "x", "z"), ("x", "", "z"), ("dup", "dup", "dup")}
