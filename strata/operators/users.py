@@ -131,8 +131,8 @@ HISTORY_FIELDS = ["nome", "sexo", "endereco", "telefone", "nascimento", "profiss
 def change_history(landing: DataFrame) -> DataFrame:
     """Each key's profile versions as validity intervals.
 
-    Records are ordered by time, file and position (equal order values
-    count once); a version starts at the first record and wherever the
+    Records are ordered by time, file and position (copies, which share
+    their order values, count once); a version starts at the first record and wherever the
     profile (six fields as exact text, NULLs equal) differs from the
     previous record's.  Neighbours are found per (key, hour of record time)
     so that no key is windowed in one task.
@@ -144,7 +144,9 @@ def change_history(landing: DataFrame) -> DataFrame:
         "record_pos",
         *HISTORY_FIELDS,
     ).where(F.col("email").isNotNull() & F.col("ts").isNotNull())
-    rows = rows.dropDuplicates(["email", "ts", "source_file", "record_pos"])
+    # Copies of a record share its order values, so they sit next to each
+    # other, and a copy never differs from its neighbour: no version starts
+    # at a copy, and no shuffle is spent removing copies first.
     rows = rows.withColumn("_hour", F.date_trunc("hour", F.col("ts"))).withColumn(
         "_profile", F.struct(*HISTORY_FIELDS)
     )
