@@ -1,8 +1,10 @@
 """Data-quality checks over landing records.
 
-Exact distinct counts group by the values themselves; each such aggregate
-keeps its partial step before the shuffle, so a value repeated in many
-rows (an e-mail holding a tenth of the table) costs one row per task.
+Distinct counts group by the values themselves; each such aggregate keeps
+its partial step before the shuffle, so a value repeated in many rows (an
+e-mail holding a tenth of the table) costs one row per task.  Searches for
+repeated records start from 128-bit fingerprints, so that only rows that
+may repeat are shuffled with their full text.
 """
 
 from __future__ import annotations
