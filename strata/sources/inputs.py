@@ -29,6 +29,8 @@ def spread_small(df: DataFrame) -> DataFrame:
     Parsing JSON bodies is CPU-bound, and a small table stored as a single
     row group scans as one task.  Large inputs split into many more scan
     partitions than cores and are returned unchanged, without a shuffle.
+    Meant for scans: the partition count of a plan with a shuffle is only
+    known once that shuffle has run.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

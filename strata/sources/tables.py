@@ -44,7 +44,9 @@ def write_table(
     formats that track a schema.  With ``spread``, an unpartitioned write
     whose plan yields fewer partitions than cores is first spread over the
     cores (a small input scanned as one task); larger inputs are written
-    as they are partitioned, without a shuffle.
+    as they are partitioned, without a shuffle.  ``spread`` is meant for
+    narrow plans (scan and projections): counting the partitions of a plan
+    with a shuffle would run that shuffle first.
     """
     writer_df = df
     if spread and not partition_by:
