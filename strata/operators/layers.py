@@ -99,6 +99,16 @@ def gold_monthly(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_weekly(silver: DataFrame) -> DataFrame:
+    """Gold per ISO week (the Monday that starts the week of ``dt_update``)."""
+    week = F.to_date(F.date_trunc("week", F.col("dt_update")))
+    return (
+        silver.groupBy(week.alias("dt_week"), "grupo_idade", "sexo")
+        .agg(*gold_aggregates())
+        .select("dt_week", "grupo_idade", "sexo", "idade_media", "total_users")
+    )
+
+
 def gold_rollup(silver: DataFrame) -> DataFrame:
     """Gold with subtotals per (day, group), per day and overall.
 

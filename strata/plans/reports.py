@@ -118,6 +118,12 @@ def gold_monthly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return layers.gold_monthly(c.silver(spark, tables_dir, as_of))
 
 
+def gold_weekly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Gold per ISO week, age group and sex."""
+    c.start(spark)
+    return layers.gold_weekly(c.silver(spark, tables_dir, as_of))
+
+
 def gold_rollup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Gold with per-day-and-group, per-day and overall subtotals."""
     c.start(spark)
@@ -346,6 +352,11 @@ SELECT CAST(date_trunc('month', dt_update) AS DATE) AS dt_month, grupo_idade, se
        {c.mean_sql()} AS idade_media, CAST(count(*) AS BIGINT) AS total_users
   FROM silver GROUP BY ALL"""
 
+GOLD_WEEKLY_SQL = f"""WITH {_B}, {_S}
+SELECT CAST(date_trunc('week', dt_update) AS DATE) AS dt_week, grupo_idade, sexo,
+       {c.mean_sql()} AS idade_media, CAST(count(*) AS BIGINT) AS total_users
+  FROM silver GROUP BY ALL"""
+
 GOLD_ROLLUP_SQL = f"""WITH {_B}, {_S}, d AS (SELECT CAST(dt_update AS DATE) AS dt_base, * FROM silver)
 SELECT CASE grouping(dt_base, grupo_idade, sexo) WHEN 0 THEN 'group' WHEN 1 THEN 'day_group'
             WHEN 3 THEN 'day' ELSE 'all' END AS rollup_level,

@@ -17,6 +17,7 @@ CASES = [
     (reports.age_groups, reports.AGE_GROUPS_SQL),
     (reports.age_histogram, reports.AGE_HISTOGRAM_SQL),
     (reports.gold_monthly, reports.GOLD_MONTHLY_SQL),
+    (reports.gold_weekly, reports.GOLD_WEEKLY_SQL),
     (reports.gold_rollup, reports.GOLD_ROLLUP_SQL),
     (reports.daily_user_counts, reports.DAILY_USER_COUNTS_SQL),
     (reports.gold_between_runs, reports.GOLD_BETWEEN_RUNS_SQL),
