@@ -1,6 +1,6 @@
 """Column names and schemas of every layer.
 
-Field names are Portuguese and are the data contract: ``nome`` name,
+Field names are Portuguese and are part of every table's interface: ``nome`` name,
 ``sexo`` sex, ``endereco`` address, ``telefone`` phone, ``email``,
 ``foto`` photo URL, ``nascimento`` birth date, ``profissao`` occupation,
 ``dt_update`` the time the record was made.
