@@ -114,6 +114,53 @@ def users_upsert(spark: SparkSession, tables_dir: str, lake: str | None = None)
     return merge_into(spark, base, c.landing(spark, tables_dir))
 
 
+def merge_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per version of a user table after the first: its rows, keys inserted,
+    keys updated (rows rewritten with that version's merge id) and keys
+    unchanged, and the merge id it wrote.
+
+    Versions are read at once through the ``merge=<n>`` folders; each is
+    compared with the one before on the e-mail, which is unique on both
+    sides of the join.
+    """
+    versions = table_versions(spark, base)
+    paths = [f"{base}/{MERGE_DIR}{v}" for v in versions]
+    every = spark.read.option("basePath", base).parquet(*paths).select(
+        F.col("merge").cast("int").alias("merge"), "email", "merge_id"
+    )
+    prev = every.select(
+        (F.col("merge") + 1).alias("merge"), "email", F.col("merge_id").alias("_prev_id")
+    )
+    pairs = every.join(prev, ["merge", "email"], "left").where(F.col("merge") > versions[0])
+    # One row per version: bounded by the number of merges.
+    top = every.groupBy("merge").agg(F.max("merge_id").alias("_new_id"))
+    audited = pairs.join(F.broadcast(top), "merge")
+    existed = F.col("_prev_id").isNotNull()
+    rewritten = F.col("merge_id").eqNullSafe(F.col("_new_id")) & ~F.col("_prev_id").eqNullSafe(
+        F.col("merge_id")
+    )
+
+    def rows_where(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return audited.groupBy("merge").agg(
+        F.first("_new_id").alias("merge_id"),
+        F.count(F.lit(1)).alias("rows"),
+        rows_where(~existed).alias("inserted"),
+        rows_where(existed & rewritten).alias("updated"),
+        rows_where(existed & ~rewritten).alias("unchanged"),
+    )
+
+
+def user_merge_audit(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Merge landing into the user table, then audit every merge version."""
+    c.start(spark)
+    base = c.layer_path(c.lake_root(spark, lake, "users"), "users", "current")
+    start_table(spark, base, users_current(spark, tables_dir))
+    merge_into(spark, base, c.landing(spark, tables_dir))
+    return merge_audit(spark, base)
+
+
 def upsert_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys one merge would insert, update and leave alone; rows it skips."""
     c.start(spark)

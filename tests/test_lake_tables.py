@@ -92,3 +92,16 @@ def test_gold_refresh_touches_only_new_days(spark, tables, lake_dir):
     second = loads.gold_incremental_refresh(spark, tables, as_of="2024-07-01", lake=lake_dir)
     assert _data_files(f"{lake_dir}/gold/users") == files
     assert sorted(map(tuple, second.collect()), key=str) == rows
+
+
+def test_merge_audit_agrees_with_change_counts(spark, tables, lake_dir):
+    audit = users.user_merge_audit(spark, tables, lake=lake_dir).collect()
+    counts = users.upsert_change_counts(spark, tables).first()
+    assert [(r.merge, r.inserted, r.updated, r.unchanged) for r in audit] == [
+        (1, counts.inserted, counts.updated, counts.unchanged)
+    ]
+    # A rerun writes version 2 and changes no row.
+    base = f"{lake_dir}/users/current"
+    users.merge_into(spark, base, c.landing(spark, tables))
+    again = {r.merge: r for r in users.merge_audit(spark, base).collect()}
+    assert again[2].inserted == 0 and again[2].updated == 0
