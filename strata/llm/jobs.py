@@ -99,7 +99,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes of each document."""
-    drawn = mixing.draw(read_input(spark, tables_dir, "documents"), cycled_weights)
+    drawn = mixing.draw(read_input(spark, tables_dir, "documents"), cycled_weights, carry=["doc_id"])
     return drawn.select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"
     )

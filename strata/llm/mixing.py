@@ -12,10 +12,12 @@ shuffled there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,12 @@ BLOCK_WORDS = 250_000
 MAX_REPEATS = 3
 
 
-def word_count(text: str):
+@F.arrow_udf("bigint")
+def word_count(texts: pa.Array) -> pa.Array:
     """Runs of anything but ASCII white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
+    words = pc.list_value_length(pc.ascii_split_whitespace(trimmed))
+    return pc.if_else(pc.equal(trimmed, ""), 0, words).cast(pa.int64())
 
 
 def targets(
@@ -88,10 +93,11 @@ def draw(
     seed: int = 0,
     shard_words: int = SHARD_WORDS,
     block_words: int = BLOCK_WORDS,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Where every row of ``docs(doc_id, text, source)`` goes.
 
-    Returns ``doc`` (the row), ``size`` (its words), ``source_size`` and
+    Returns ``doc`` (the row, or its columns named in ``carry``), ``size`` (its words), ``source_size`` and
     ``target`` (of its source), and ``shards``: the shard of each of its
     copies, empty if the mix leaves it out.  ``weights`` maps the sources, a
     list in code point order with NULL last, to a weight each.  Texts without
@@ -99,10 +105,15 @@ def draw(
     rows go the same way.  One row per source reaches the driver.
     """
     spark = docs.sparkSession
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    draw_key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("key")
-    sized = docs.select(row, F.col("source").alias("source"), word_count("text").alias("size"), draw_key)
-    by_source = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    row = F.struct(*[docs[c] for c in (docs.columns if carry is None else carry)]).alias("doc")
+    measures = (
+        F.col("source"),
+        word_count("text").alias("size"),
+        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("key"),
+    )
+    # Everything is planned from three numbers a row; the texts are read again at the end.
+    measured = cut(docs.select(*measures))
+    by_source = {r["source"]: r["n"] for r in measured.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     names = sorted(by_source, key=lambda s: (s is None, s or ""))
     goal = targets(by_source, dict(zip(names, weights(names), strict=True)))
     plan = []
@@ -114,9 +125,12 @@ def draw(
     kinds = "at int, name string, source_size bigint, target double, whole int, blocks bigint, rest double"
     # Broadcast: one row per source.
     sources = F.broadcast(spark.createDataFrame(plan, kinds))
-    placed = sized.join(sources, sized["source"].eqNullSafe(sources["name"])).drop("source", "name")
-    placed = placed.withColumn("block", F.pmod("key", "blocks"))
 
+    def place(rows: DataFrame) -> DataFrame:
+        joined = rows.join(sources, rows["source"].eqNullSafe(sources["name"])).drop("source", "name")
+        return joined.withColumn("block", F.pmod("key", "blocks"))
+
+    placed = place(measured)
     # The block in which each source's last, partial pass ends.
     sums = placed.groupBy("at", "rest", "block").agg(F.sum("size").alias("n"))
     running = F.sum("n").over(Window.partitionBy("at").orderBy("block"))
@@ -125,12 +139,10 @@ def draw(
     edge_rows = [(i, *edge.get(i, (-1, 0.0))) for i in range(len(plan))]
     # Broadcast: one row per source.
     edges = F.broadcast(spark.createDataFrame(edge_rows, "at int, edge bigint, room double"))
-    placed = placed.join(edges, "at")
-
-    last = placed.where("block = edge").groupBy("at", "room", "key").agg(F.sum("size").alias("size"))
+    last = placed.join(edges, "at").where("block = edge").groupBy("at", "room", "key").agg(F.sum("size").alias("size"))
     partial = last.groupBy("at").applyInPandas(_fill, "key bigint").withColumn("chosen", F.lit(1))
     # Broadcast: some documents of one block per source.
-    placed = placed.join(F.broadcast(cut(partial)), "key", "left")
+    placed = place(docs.select(row, *measures)).join(edges, "at").join(F.broadcast(cut(partial)), "key", "left")
     copies = F.col("whole") + F.when((F.col("block") < F.col("edge")) | F.col("chosen").isNotNull(), 1).otherwise(0)
 
     quotas = [p[4] * p[5] + edge.get(p[0], (-1, 0))[0] + 1 for p in plan]
