@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from strata.llm.common import cut
 
@@ -29,7 +30,7 @@ BLOCK_WORDS = 250_000
 MAX_REPEATS = 3
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Runs of anything but ASCII white space; 0 for NULL."""
     trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
