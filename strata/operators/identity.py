@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import email_key, phone_digits
-from strata.operators.joins import join_checked
 from strata.session import ensure_checkpoint_dir
 
 
@@ -32,16 +31,14 @@ def links(landing: DataFrame, max_links: int = 50) -> tuple[DataFrame, DataFrame
     # The links feed both degree counts and both filters: compute them once.
     ensure_checkpoint_dir(landing.sparkSession)
     pairs = rows.where(F.col("phone").isNotNull()).distinct().checkpoint()
-    # Over-linked nodes are few: they are removed with checked broadcast
-    # anti-joins, so the pairs of a hot e-mail are never shuffled together.
     heavy_emails = (
         pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_links)
     ).select("email")
     heavy_phones = (
         pairs.groupBy("phone").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_links)
     ).select("phone")
-    kept = join_checked(pairs, heavy_emails, "email", "left_anti")
-    kept = join_checked(kept, heavy_phones, "phone", "left_anti")
+    kept = pairs.join(heavy_emails, "email", "left_anti")
+    kept = kept.join(heavy_phones, "phone", "left_anti")
     return emails, kept
 
 

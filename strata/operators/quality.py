@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.temporal import birth_date, record_day, record_time
-from strata.operators.joins import join_checked
 from strata.schemas import LANDING_FIELDS
 
 # Record fields that identify a record's content (all nine landing fields).
@@ -41,7 +40,7 @@ def landing_profile(landing: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
 
 
 def _not_blank(c: Column) -> Column:
-    return c.isNotNull() & ~c.rlike(r"^\s*$")
+    return c.isNotNull() & ~c.rlike(r"\A\s*\z")
 
 
 def validation_flags(landing: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def validation_flags(landing: DataFrame, extra: dict[str, Column] | None = None)
         "bad_birth": born.isNull(),
         "future_birth": F.coalesce(born > record_day(ts), F.lit(False)),
         "bad_sexo": ~F.coalesce(F.col("sexo").isin("M", "F"), F.lit(False)),
-        "bad_email": ~F.coalesce(F.col("email").rlike(r"^[^@\s]+@[^@\s]+$"), F.lit(False)),
+        "bad_email": ~F.coalesce(F.col("email").rlike(r"\A[^@\s]+@[^@\s]+\z"), F.lit(False)),
         "missing_name": ~_not_blank(F.col("nome")),
     }
     more = [v.alias(k) for k, v in (extra or {}).items()]
@@ -98,48 +97,17 @@ def fingerprint(cols: list[str], seed: str) -> Column:
     return F.xxhash64(F.lit(seed), flags, *[F.col(c) for c in cols])
 
 
-def _with_prints(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumn("_p1", fingerprint(cols, "a")).withColumn("_p2", fingerprint(cols, "b"))
-
-
-def repeat_candidates(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (rows whose values may repeat, rows whose values are
-    certainly unique), comparing 128-bit fingerprints.
-
-    Equal values always share a fingerprint, so a record held twice is
-    always a candidate; only the fingerprints are shuffled to count them,
-    and the set of repeated fingerprints joins back through a size-checked
-    broadcast.
-    """
-    printed = _with_prints(df, cols)
-    repeated = (
-        printed.groupBy("_p1", "_p2").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    ).select("_p1", "_p2")
-    candidates = join_checked(printed, repeated, ["_p1", "_p2"], "left_semi")
-    unique = join_checked(printed, repeated, ["_p1", "_p2"], "left_anti")
-    return candidates.drop("_p1", "_p2"), unique.drop("_p1", "_p2")
-
-
 def repeated_records(landing: DataFrame) -> DataFrame:
     """Records (nine fields, exact text, NULLs equal) held by two or more
-    rows, with the rows and distinct files holding them.  Only rows whose
-    fingerprint repeats are grouped on their full text."""
-    candidates, _ = repeat_candidates(landing.select(*RECORD_FIELDS, "source_file"), RECORD_FIELDS)
-    per_file = candidates.groupBy(*RECORD_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    rows, with the rows and distinct files holding them.  Both counts are
+    summed before the shuffle, so a record repeated often costs little."""
+    per_file = landing.groupBy(*RECORD_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("n"))
     per_record = per_file.groupBy(*RECORD_FIELDS).agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("files")
     )
     return per_record.where(F.col("occurrences") >= 2)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """``df.distinct()`` that shuffles only rows whose fingerprint repeats:
-    rows with a unique fingerprint are unique and pass straight through."""
-    cols = df.columns
-    candidates, unique = repeat_candidates(df, cols)
-    return unique.unionByName(candidates.dropDuplicates(cols))
-
-
 def redelivered_files(landing: DataFrame) -> DataFrame:
     """Files whose whole content (distinct position and nine fields) was
     delivered again under another name.
@@ -163,7 +131,7 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
     groups = prints.groupBy("records", "s1", "s2").agg(
         F.count(F.lit(1)).alias("group_files"), F.min("source_file").alias("original")
     ).where(F.col("group_files") >= 2)
-    return join_checked(prints, groups, ["records", "s1", "s2"]).select(
+    return prints.join(groups, ["records", "s1", "s2"]).select(
         "source_file", "original", "group_files", "records"
     )
 

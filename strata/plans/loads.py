@@ -1,17 +1,19 @@
 """Restartable loads driven by the load log.
 
-A lake's own load log lives beside its bronze table.  Bronze rows are
-written per run into a ``run`` partition with a dynamic overwrite, so
-writing a run again replaces its rows instead of doubling them; the log
-entries for a run are derived from the rows actually committed.  A run
-that stopped after writing rows but before logging them is repaired at
-the next start, which logs the files found in bronze, so a file's rows
-and its log entry always end up together and no file is loaded twice.
+A lake's own load log lives beside its bronze table.  A run writes its
+bronze rows into one ``run`` partition, which appears whole, and then its log
+entries into a ``run`` partition of the log.  A run that stopped between the
+two is repaired at the next start: its entries are written under its own id
+from the rows it committed.  So a file's rows and its log entry always end up
+together, and no file is loaded twice or left out, however often runs stop.
+
+The gold refresh keeps its own state in the same log, under layer ``gold``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,14 @@ from pyspark.sql import types as T
 from strata.operators import loads as ld
 from strata.operators.layers import to_bronze, to_gold, to_silver
 from strata.plans import common as c
-from strata.plans.refresh import DEFAULT_FORMAT, write_gold
-from strata.schemas import BRONZE, BRONZE_COLUMNS, GOLD, GOLD_PARTITIONS
+from strata.plans.refresh import DEFAULT_FORMAT
+from strata.schemas import BRONZE, GOLD
 from strata.sources.inputs import load_log
 from strata.sources.tables import path_exists, read_table, write_table
 
 RUN = "run"
+GOLD_LAYER = "gold"
+LOADED_BRONZE = T.StructType([T.StructField("source_file", T.StringType()), *BRONZE.fields])
 
 LOG_SCHEMA = T.StructType(
     [
@@ -70,8 +74,9 @@ class LoadLog:
     def all(self) -> DataFrame:
         return self.earlier.unionByName(self.own())
 
-    def append_ok(self, files: DataFrame, run_id: str, started: dt.datetime, layer: str) -> None:
-        """Log one ``ok`` attempt per file of ``files`` (a ``source_file`` column)."""
+    def write_ok(self, files: DataFrame, run_id: str, started: dt.datetime, layer: str) -> None:
+        """Log one ``ok`` attempt per file of ``files`` (a ``source_file``
+        column) as the entries of run ``run_id``, which appear all at once."""
         log = self.all()
         top = log.agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("_top"))
         tries = (
@@ -90,17 +95,35 @@ class LoadLog:
                 F.lit(run_id).alias("run_id"),
                 (F.coalesce(F.col("_tries"), F.lit(0)) + 1).cast("int").alias("attempt"),
                 F.lit("ok").alias("status"),
-                F.lit(started).cast("timestamp").alias("started_at"),
+                F.lit(started).alias("started_at"),
                 F.current_timestamp().alias("finished_at"),
             )
         )
-        write_table(entries, self.path, mode="append")
+        _write_run(entries, self.path, run_id)
+
+
+def _write_run(rows: DataFrame, path: str, run_id: str) -> None:
+    """Write the partition of one run; it appears whole or not at all."""
+    write_table(
+        rows.withColumn(RUN, F.lit(run_id)), path, partition_by=[RUN], partition_mode="dynamic"
+    )
 
 
 def _new_run_id() -> str:
     return uuid.uuid4().hex[:8]
 
 
+def _claim_run_id(spark: SparkSession, run_id: str | None, *paths: str) -> str:
+    """A new run id, or the given one if no earlier run has it."""
+    if run_id is None:
+        return _new_run_id()
+    if not re.fullmatch(r"[0-9A-Za-z_-]+", run_id):
+        raise ValueError(f"run id {run_id!r} holds more than letters, digits, - and _")
+    if any(path_exists(spark, f"{path}/{RUN}={run_id}") for path in paths):
+        raise ValueError(f"run id {run_id!r} belongs to an earlier run")
+    return run_id
+
+
 def incremental_bronze_load(
     spark: SparkSession,
     tables_dir: str,
@@ -111,69 +134,39 @@ def incremental_bronze_load(
 
     Returns every row this lake's bronze holds, with ``source_file``: after
     the first successful run, exactly the rows of the due files, once each.
+    A ``run_id`` of an earlier run is refused.
     """
     c.start(spark)
     root = c.lake_root(spark, lake, "incremental")
     bronze_path = c.layer_path(root, "bronze")
     log = LoadLog(spark, load_log(spark, tables_dir), c.layer_path(root, "load_log"))
-    run_id = run_id or _new_run_id()
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-    if path_exists(spark, bronze_path):
-        _repair_log(spark, bronze_path, log, run_id, started)
-
-    landing = c.landing(spark, tables_dir)
-    due = ld.due_rows(landing, log.all())
-    rows = to_bronze(due, keep=["source_file"]).withColumn(RUN, F.lit(run_id))
-    (
-        rows.write.mode("overwrite")
-        .partitionBy(RUN)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(bronze_path)
-    )
+    run_id = _claim_run_id(spark, run_id, bronze_path, log.path)
+    started = dt.datetime.now(dt.timezone.utc)
+
+    for stopped in _run_partitions(spark, bronze_path) - _run_partitions(spark, log.path):
+        log.write_ok(_files_of_run(spark, bronze_path, stopped), stopped, started, ld.BRONZE_LAYER)
+
+    due = ld.due_rows(c.landing(spark, tables_dir), log.all())
+    _write_run(to_bronze(due, keep=["source_file"]), bronze_path, run_id)
     if path_exists(spark, f"{bronze_path}/{RUN}={run_id}"):
-        committed = spark.read.parquet(bronze_path).where(F.col(RUN) == run_id)
-        log.append_ok(committed.select("source_file").distinct(), run_id, started, "bronze")
-    return _bronze_rows(spark, bronze_path)
-
-
-def _bronze_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
-    if not path_exists(spark, bronze_path):
-        schema = T.StructType([T.StructField("source_file", T.StringType()), *BRONZE.fields])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(bronze_path).select("source_file", *BRONZE_COLUMNS)
-
-
-def _run_partitions(spark: SparkSession, bronze_path: str) -> list[str]:
-    """Run ids with a committed partition under the bronze folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(bronze_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{RUN}="
-    return [
-        st.getPath().getName()[len(prefix):]
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    ]
+        log.write_ok(_files_of_run(spark, bronze_path, run_id), run_id, started, ld.BRONZE_LAYER)
+    return read_table(spark, bronze_path, LOADED_BRONZE)
 
 
-def _repair_log(spark, bronze_path, log: LoadLog, run_id, started) -> None:
-    """Log files whose rows are in bronze but that have no ``ok`` entry.
+def _files_of_run(spark: SparkSession, bronze_path: str, run_id: str) -> DataFrame:
+    """The files whose rows a run committed."""
+    rows = read_table(spark, f"{bronze_path}/{RUN}={run_id}", LOADED_BRONZE)
+    return rows.select("source_file").distinct()
 
-    Only run partitions whose run id the log does not know are read, so a
-    restart reads the rows of the stopped run, not the whole table.  The
-    run ids compared are folder names and logged ids: one per run.
-    """
-    present = _run_partitions(spark, bronze_path)
-    logged = {r.run_id for r in log.own().select("run_id").distinct().collect()}
-    unknown = [r for r in present if r not in logged]
-    if not unknown:
-        return
-    rows = spark.read.parquet(bronze_path).where(F.col(RUN).isin(unknown))
-    unlogged = rows.select("source_file").distinct().join(
-        ld.loaded_files(log.all()), "source_file", "left_anti"
-    )
-    log.append_ok(unlogged, run_id, started, "bronze")
+
+def _run_partitions(spark: SparkSession, path: str) -> set[str]:
+    """Run ids with a committed partition under a table's folder."""
+    if not path_exists(spark, path):
+        return set()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+    return {name.removeprefix(f"{RUN}=") for name in names if name.startswith(f"{RUN}=")}
 
 
 def gold_incremental_refresh(
@@ -185,35 +178,34 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Refresh gold only for the days touched by newly loaded files.
 
-    The earlier gold covers the files logged ``ok``; the new files' days
-    (NULL included) are recomputed from all of their rows and written with a
-    dynamic partition overwrite, leaving other days' partitions untouched.
-    The new files are then logged as loaded.
+    The earlier gold covers the files with a successful bronze attempt in the
+    given load log; new files are all others that no refresh of this lake has
+    covered.  Their days (NULL included) are computed again from all rows of
+    the day.  The table is partitioned by day alone, so a touched day is
+    replaced whole, even where people have moved to another age group since.
+    Untouched days keep the ages of the ``as_of`` they were written with.
     """
     c.start(spark)
     run = c.run_date(as_of)
     root = c.lake_root(spark, lake, "gold_incremental")
-    gold_path = c.layer_path(root, "gold")
+    gold_path = c.layer_path(root, "gold", "users_by_day")
     log = LoadLog(spark, load_log(spark, tables_dir), c.layer_path(root, "load_log"))
-    landing = c.landing(spark, tables_dir)
-    silver = to_silver(to_bronze(landing, keep=["source_file"]), run, keep=["source_file"])
-    day = F.to_date("dt_update")
+    started = dt.datetime.now(dt.timezone.utc)
+    silver = to_silver(to_bronze(c.landing(spark, tables_dir), keep=["source_file"]), run, keep=["source_file"])
+    write = {"fmt": fmt, "partition_by": ["dt_base"], "cluster": True, "partition_mode": "dynamic"}
 
+    before = ld.loaded_files(log.earlier)
     if not path_exists(spark, gold_path):
-        done = silver.join(ld.loaded_files(log.all()), "source_file", "left_semi")
-        write_gold(to_gold(done), root, fmt)
+        write_table(to_gold(silver.join(before, "source_file", "left_semi")), gold_path, **write)
 
-    new_files = ld.due_rows(silver, log.all())
-    touched = new_files.select(day.alias("_touched")).distinct()
-    days = silver.withColumn("_day", day).join(
-        touched, F.col("_day").eqNullSafe(F.col("_touched")), "left_semi"
-    )
-    write_table(
-        to_gold(days), gold_path, fmt, partition_by=GOLD_PARTITIONS, cluster=True,
-        partition_mode="dynamic",
-    )
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log.append_ok(new_files.select("source_file").distinct(), _new_run_id(), started, "bronze")
+    covered = before.unionByName(ld.loaded_files(log.own(), GOLD_LAYER))
+    new_files = silver.join(covered, "source_file", "left_anti")
+    day = F.to_date("dt_update")
+    # Broadcast: one row per calendar day at most.
+    touched = F.broadcast(new_files.select(day.alias("_touched")).distinct())
+    days = silver.join(touched, day.eqNullSafe(F.col("_touched")), "left_semi")
+    write_table(to_gold(days), gold_path, **write)
+    log.write_ok(new_files.select("source_file").distinct(), _new_run_id(), started, GOLD_LAYER)
     return read_table(spark, gold_path, GOLD, fmt)
 
 

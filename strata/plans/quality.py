@@ -11,8 +11,9 @@ from strata.operators.layers import to_bronze
 from strata.plans import common as c
 from strata.plans.refresh import write_bronze
 from strata.schemas import BRONZE_COLUMNS
+from strata.session import ensure_checkpoint_dir
 from strata.sources.inputs import landing_objects
-from strata.sources.tables import read_table, write_table
+from strata.sources.tables import path_exists, read_table, write_table
 
 
 def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def bronze_dedup(spark: SparkSession, tables_dir: str, lake: str | None = None)
     over the bronze layer."""
     c.start(spark)
     root = c.lake_root(spark, lake, "dedup")
-    return write_bronze(q.distinct_rows(c.bronze(spark, tables_dir).select(*BRONZE_COLUMNS)), root)
+    return write_bronze(c.bronze(spark, tables_dir).select(*BRONZE_COLUMNS).dropDuplicates(), root)
 
 
 def landing_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,15 +93,23 @@ def object_landing_to_bronze(
 ) -> DataFrame:
     """Object bodies into bronze rows; invalid bodies' keys quarantined.
 
-    The quarantine list and the bronze rows are appended, so a zone can be
-    loaded in several runs.
+    The quarantine list and the bronze rows are appended.  Objects whose key
+    either of them holds already are skipped, so a rerun adds nothing and a
+    zone can be loaded in several runs.
     """
     c.start(spark)
+    ensure_checkpoint_dir(spark)
     root = c.lake_root(spark, lake, "objects")
     objects = landing_objects(spark, tables_dir)
+    path, bad_path = (c.layer_path(root, layer, "objects") for layer in ("bronze", "quarantine"))
+    for done in (path, bad_path):
+        if path_exists(spark, done):
+            keys = spark.read.schema("object_key string").parquet(done).distinct()
+            objects = objects.join(keys, "object_key", "left_anti")
+    # Found before the writes change what is skipped.
+    objects = objects.checkpoint()
     bad = obj.corrupt_objects(objects).where(F.col("reason").isin("not_json", "not_array"))
-    write_table(bad.select("object_key", "reason"), c.layer_path(root, "quarantine", "objects"), mode="append")
-    path = c.layer_path(root, "bronze", "objects")
+    write_table(bad.select("object_key", "reason"), bad_path, mode="append")
     write_table(obj.objects_to_bronze(objects), path, mode="append")
     return read_table(spark, path).select("object_key", "record_pos", *BRONZE_COLUMNS)
 

@@ -302,12 +302,13 @@ def sampled_gold_estimate(
 ) -> DataFrame:
     """Daily gold counts estimated from a Bernoulli sample of landing rows.
 
-    Each row is kept independently with probability ``fraction`` by Spark's
-    seeded per-partition sampler (the same rows for the same seed and
-    input), then counts are scaled by ``1 / fraction``.
+    Each row is kept with probability ``fraction`` by a hash of the seed, its
+    file's name and its place in the file, so one seed always keeps the same
+    rows however the scan is split.  Counts are scaled by ``1 / fraction``.
     """
     c.start(spark)
-    kept = c.landing(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    row = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    kept = c.landing(spark, tables_dir).where(F.pmod(row, F.lit(10**9)) < F.lit(fraction * 10**9))
     silver = layers.to_silver(layers.to_bronze(kept), c.run_date(as_of))
     return (
         silver.groupBy(record_day(F.col("dt_update")).alias("dt_base"), "grupo_idade", "sexo")

@@ -62,7 +62,7 @@ def merge_into(
     current = read_table(spark, f"{base}/{MERGE_DIR}{versions[-1]}", USERS)
     # One scalar: the largest merge id stored so far.
     next_id = current.agg(F.coalesce(F.max("merge_id"), F.lit(0)).alias("_m")).first()["_m"] + 1
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     merged = us.merge_users(current, landing, int(next_id), loaded_at)
     target = f"{base}/{MERGE_DIR}{versions[-1] + 1}"
     write_table(merged, target)
@@ -93,7 +93,7 @@ def upsert_winners(
     origin = start.join(touched, F.col("email") == F.col("_touched"), "left_semi")
     # One scalar: the largest merge id stored so far.
     next_id = current.agg(F.coalesce(F.max("merge_id"), F.lit(0)).alias("_m")).first()["_m"] + 1
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     merged = us.merge_winners(origin, winners, int(next_id), loaded_at)
     target = f"{base}/{MERGE_DIR}{versions[-1] + 1}"
     write_table(kept.unionByName(merged), target)
@@ -144,7 +144,8 @@ def merge_audit(spark: SparkSession, base: str) -> DataFrame:
         return F.count(F.when(cond, F.lit(1)))
 
     return audited.groupBy("merge").agg(
-        F.first("_new_id").alias("merge_id"),
+        # NULL for a merge that wrote nothing.
+        F.max(F.when(~existed | rewritten, F.col("merge_id"))).alias("merge_id"),
         F.count(F.lit(1)).alias("rows"),
         rows_where(~existed).alias("inserted"),
         rows_where(existed & rewritten).alias("updated"),

@@ -30,26 +30,28 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Landing times carry no zone and are read as UTC; pin the session to it.
+    """Landing times carry no zone and are read as UTC; pin the session to it,
+    and read JSON objects with repeated keys.
 
     Parsing text into timestamps and cutting timestamps to days both follow
     the session time zone, so every job calls this before it builds a plan.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object that repeats a key is valid; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for job output and lineage cuts.
 
-    Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    folder), falling back to the session's warehouse folder.  Both are
-    expected to live on storage every executor can reach.
+    Taken from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
+    folder, which must be on storage that every executor can reach.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return base.rstrip("/")
 
 

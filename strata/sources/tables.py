@@ -17,9 +17,6 @@ from pyspark.sql.types import StructType
 
 VERSION = "version"
 
-# Upper bound on parallel writers of a clustered (summary) table.
-MAX_CLUSTER_WRITERS = 512
-
 
 def write_table(
     df: DataFrame,
@@ -29,33 +26,22 @@ def write_table(
     mode: str = "overwrite",
     cluster: bool = False,
     partition_mode: str = "static",
-    spread: bool = False,
 ) -> None:
     """Write ``df`` to ``path``, replacing the whole table on overwrite.
 
     A partitioned overwrite is static by default: every partition not in
     ``df`` is removed; with ``partition_mode="dynamic"`` only the partitions
     present in ``df`` are replaced.  With ``cluster`` (for small summary tables such as gold) rows
-    are first hash-partitioned by the partition columns over the cluster's
-    default parallelism, so each partition directory gets exactly one file
+    are first hash-partitioned by the partition columns, so each partition
+    directory gets exactly one file
     and the files are written in parallel.  Row-level tables are not
     clustered: one hot partition value would become one huge task.  Schema
     replacement is implicit for Parquet and requested explicitly for
-    formats that track a schema.  With ``spread``, an unpartitioned write
-    whose plan yields fewer partitions than cores is first spread over the
-    cores (a small input scanned as one task); larger inputs are written
-    as they are partitioned, without a shuffle.  ``spread`` is meant for
-    narrow plans (scan and projections): counting the partitions of a plan
-    with a shuffle would run that shuffle first.
+    formats that track a schema.
     """
     writer_df = df
-    if spread and not partition_by:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            writer_df = df.repartition(cores)
     if partition_by and cluster:
-        writers = min(df.sparkSession.sparkContext.defaultParallelism, MAX_CLUSTER_WRITERS)
-        writer_df = df.repartition(writers, *partition_by)
+        writer_df = df.repartition(*partition_by)
     writer = writer_df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", partition_mode)
@@ -121,13 +107,6 @@ def read_version(
     return df
 
 
-def latest_version(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The visible rows of a versioned table: its highest load."""
-    df = spark.read.format(fmt).load(path)
-    top = df.agg(F.max(VERSION).alias("_top"))
-    return df.join(top, F.col(VERSION) == F.col("_top")).drop("_top")
-
-
 def file_metrics(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Data files holding at least one row, their total bytes and rows.
 

@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from strata.functions.json_bodies import NOT_ARRAY, NOT_JSON
 from strata.functions.temporal import file_stamp, record_day, record_time
 from strata.operators import objects as obj
 from strata.operators import users as us
@@ -27,24 +28,24 @@ OBJECT_DROP_SCHEMA = (
 
 
 
-def read_landing_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 8) -> DataFrame:
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A batch takes all files that have arrived, or ``files_per_batch`` of them."""
+    _use_rocksdb(spark)
+    if files_per_batch is None:
+        return spark.readStream
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
+def read_landing_stream(spark: SparkSession, drop_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Listed landing records from a drop folder, with a declared schema."""
     use_utc(spark)
-    return (
-        spark.readStream.schema(LISTED_LANDING)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .json(drop_dir)
-    )
+    return _reader(spark, files_per_batch).schema(LISTED_LANDING).json(drop_dir)
 
 
-def read_object_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 8) -> DataFrame:
+def read_object_stream(spark: SparkSession, drop_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landing objects from a drop folder of Parquet files."""
     use_utc(spark)
-    return (
-        spark.readStream.schema(OBJECT_DROP_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(drop_dir)
-    )
+    return _reader(spark, files_per_batch).schema(OBJECT_DROP_SCHEMA).parquet(drop_dir)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -62,7 +63,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def landing_to_bronze_stream(
-    spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append typed bronze rows (with ``source_file``) to a Parquet sink.
 
@@ -99,7 +100,7 @@ def streaming_gold(
     gold_dir: str,
     checkpoint: str,
     as_of=None,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a gold table current as landing files stream in.
 
@@ -139,7 +140,7 @@ def hourly_counts_stream(
     out_dir: str,
     checkpoint: str,
     late_after_seconds: int = 3600,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Rows per hour of record time and rows written late, kept current.
 
@@ -181,7 +182,7 @@ def watermarked_gold_stream(
     checkpoint: str,
     as_of=None,
     delay: str = "2 days",
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily gold that is final: a day is emitted once the watermark on
     record time passes its end, and records arriving later than ``delay``
@@ -208,15 +209,18 @@ def watermarked_gold_stream(
 
 
 def dedup_stream(
-    spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Emit each distinct record (nine fields, NULLs equal) the first time
     it arrives; records already seen are remembered in the state store
     (RocksDB), across restarts, without expiry."""
-    _use_rocksdb(spark)
     rows = read_landing_stream(spark, drop_dir, files_per_batch).select(*LANDING_FIELDS)
+    # The state keeps a digest per record, not its text; JSON text tells NULL from empty.
+    record = F.to_json(F.struct(*LANDING_FIELDS), {"ignoreNullFields": "false"})
     query = (
-        rows.dropDuplicates(LANDING_FIELDS)
+        rows.withColumn("_digest", F.unhex(F.sha2(record, 256)))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -228,7 +232,7 @@ def dedup_stream(
 
 
 def object_ingest_stream(
-    spark: SparkSession, drop_dir: str, lake_dir: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, drop_dir: str, lake_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse streamed landing objects into bronze and quarantine the
     unusable bodies.
@@ -242,9 +246,10 @@ def object_ingest_stream(
     quarantine_dir = f"{lake_dir}/quarantine/objects"
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        unusable = obj.corrupt_objects(batch).where(F.col("reason").isin(NOT_JSON, NOT_ARRAY))
         for df, path in (
             (obj.objects_to_bronze(batch), bronze_dir),
-            (obj.corrupt_objects(batch).select("object_key", "reason"), quarantine_dir),
+            (unusable.select("object_key", "reason"), quarantine_dir),
         ):
             (
                 df.withColumn("batch", F.lit(batch_id))
@@ -276,7 +281,7 @@ def pinned_start_version(spark: SparkSession, checkpoint: str, users_dir: str) -
 
 
 def upsert_stream(
-    spark: SparkSession, drop_dir: str, users_dir: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, drop_dir: str, users_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a versioned user table merged with streamed landing records.
 

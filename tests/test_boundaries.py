@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.operators.layers import gold_rollup, to_bronze, to_gold, to_silver
-from strata.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, LANDING_FIELDS, SILVER_COLUMNS
+from strata.operators.quality import validation_flags
+from strata.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, LANDING_FIELDS, LISTED_LANDING, SILVER_COLUMNS
 
 AS_OF = dt.date(2024, 2, 1)
 DAY = "2024-01-15 10:00:00.000001"
@@ -94,3 +95,9 @@ def test_rollup_levels_cover_the_same_rows(spark):
     overall = rolled.where("rollup_level = 'all'").first()
     # Known ages sum to 259 over 11 rows: 23.5454... rounds to 23.55.
     assert overall.idade_media == 23.55
+
+
+def test_email_followed_by_a_line_feed_is_bad(spark):
+    rows = [{"record_pos": i, "email": e} for i, e in enumerate(["a@b.com", "a@b.com\n"])]
+    flags = validation_flags(spark.createDataFrame(rows, LISTED_LANDING))
+    assert [r.bad_email for r in flags.orderBy("record_pos").collect()] == [False, True]

@@ -48,3 +48,13 @@ def test_full_sample_is_exact_and_seed_repeats(spark, tables):
     kept = sum(r.sample_rows for r in a)
     total = c.landing(spark, tables).count()
     assert abs(kept - 0.1 * total) < 5 * (total * 0.1 * 0.9) ** 0.5
+
+
+def test_sample_does_not_depend_on_the_split_size(spark, tables):
+    whole = reports.sampled_gold_estimate(spark, tables, as_of="2024-07-01").collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = reports.sampled_gold_estimate(spark, tables, as_of="2024-07-01").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(str, whole)) == sorted(map(str, split))

@@ -86,11 +86,11 @@ def _data_files(root):
 
 def test_gold_refresh_touches_only_new_days(spark, tables, lake_dir):
     first = loads.gold_incremental_refresh(spark, tables, as_of="2024-07-01", lake=lake_dir)
-    files = _data_files(f"{lake_dir}/gold/users")
+    files = _data_files(f"{lake_dir}/gold/users_by_day")
     rows = sorted(map(tuple, first.collect()), key=str)
     # Every landing file is now logged: a second refresh has no day to touch.
     second = loads.gold_incremental_refresh(spark, tables, as_of="2024-07-01", lake=lake_dir)
-    assert _data_files(f"{lake_dir}/gold/users") == files
+    assert _data_files(f"{lake_dir}/gold/users_by_day") == files
     assert sorted(map(tuple, second.collect()), key=str) == rows
 
 
@@ -104,4 +104,4 @@ def test_merge_audit_agrees_with_change_counts(spark, tables, lake_dir):
     base = f"{lake_dir}/users/current"
     users.merge_into(spark, base, c.landing(spark, tables))
     again = {r.merge: r for r in users.merge_audit(spark, base).collect()}
-    assert again[2].inserted == 0 and again[2].updated == 0
+    assert again[2].inserted == 0 and again[2].updated == 0 and again[2].merge_id is None

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from strata.operators import objects as obj
+from strata.plans import quality
 from strata.schemas import LANDING_FIELDS
 from strata.sources.inputs import landing_objects
 
@@ -142,3 +143,17 @@ def test_reuploads_keep_the_earliest(spark, tables):
             want[key] = members[0][1]
     got = {r.object_key: r.original_key for r in obj.reuploaded_objects(objects).collect()}
     assert got == want
+
+
+def test_only_one_json_document_is_valid(spark):
+    # Made-up bodies: text after the array, two arrays, a repeated key, nothing.
+    bodies = {"tail": '[{"nome":"a"}] xyz', "two": '[{"nome":"a"}] [{"nome":"b"}]', "twice": '[{"nome":"a","nome":"b"}]', "none": "", "good": '[{"nome":"c"}]'}
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    frame = spark.createDataFrame([(k, v, len(v)) for k, v in bodies.items()], "object_key string, body string, size_bytes long")
+    assert {r.object_key for r in obj.scan_landing_objects(frame).collect()} == {"twice", "good"}
+    assert {(r.object_key, r.reason) for r in obj.corrupt_objects(frame).collect()} == {(k, "not_json") for k in ("tail", "two", "none")}
+
+
+def test_object_load_rerun_adds_nothing(spark, small_tables, lake_dir):
+    first = quality.object_landing_to_bronze(spark, small_tables, lake=lake_dir).count()
+    assert quality.object_landing_to_bronze(spark, small_tables, lake=lake_dir).count() == first > 0

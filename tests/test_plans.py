@@ -40,19 +40,6 @@ def test_hot_key_aggregates_combine_before_shuffle(spark, tables):
     assert plan.index("partial_count") < plan.rindex("Exchange")
 
 
-def test_checked_join_broadcasts_only_small_sides(spark):
-    from pyspark.sql import functions as F
-
-    from strata.operators.joins import join_checked
-
-    big = spark.range(0, 20000).select((F.col("id") % 50).alias("k"), "id")
-    small = spark.range(0, 10).select(F.col("id").alias("k"))
-    wide = join_checked(big, small, "k", "left_anti", max_rows=100)
-    narrow = join_checked(big, small, "k", "left_anti", max_rows=5)
-    assert sorted(r.id for r in wide.collect()) == sorted(r.id for r in narrow.collect())
-    assert "BroadcastHashJoin" in plan_of(wide)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan_of(join_checked(big, small, "k", "left_anti", max_rows=5))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_dedup_shuffles_the_text_once(spark, tables):
+    plan = plan_of(c.bronze(spark, tables).dropDuplicates())
+    assert plan.count("Exchange hashpartitioning") == 1
