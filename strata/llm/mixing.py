@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType
 from strata.llm.common import cut
 
 # Words a shard and a block should hold, about.
-SHARD_WORDS = 16_000_000
+SHARD_WORDS = 4_000_000
 BLOCK_WORDS = 250_000
 MAX_REPEATS = 3
 

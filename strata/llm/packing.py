@@ -9,6 +9,8 @@ length at a time; :func:`write_by_length` lays the pieces out for that.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 MAX_TOKENS = 4096
 # Words whose ids a Python worker remembers, at most.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 # Texts that are encoded together.
 TEXTS_AT_ONCE = 2048
 
@@ -110,31 +112,29 @@ def pack(
     if max_tokens < 1 or max_tokens & (max_tokens - 1):
         raise ValueError(f"max_tokens must be a power of two, not {max_tokens}")
     end = np.array([end_id], "<u4").tobytes()
-    fields = [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
-
-    @F.arrow_udf("struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids:binary>>>")
-    def split(texts: pa.Array) -> pa.Array:
-        rows = []
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            flat, bounds = encoder(tokenizer)(texts[first : first + TEXTS_AT_ONCE])
-            for begin, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                ids = flat[begin:stop].tobytes() + end
-                cuts = binary_pieces(len(ids) // 4, max_tokens)
-                pieces = [{"start": s, "length": n, "ids": ids[4 * s : 4 * (s + n)]} for s, n in cuts]
-                rows.append({"tokens": len(ids) // 4, "pieces": pieces})
-        return pa.array(rows, pa.struct([("tokens", pa.int64()), ("pieces", pa.list_(pa.struct(fields)))]))
-
-    cut_up = docs.select("doc_id", split.asNondeterministic()("text").alias("cut"))
-    return cut_up.select(
-        "doc_id", F.col("cut.tokens").alias("doc_tokens"), F.explode("cut.pieces").alias("piece")
-    ).select(
-        "doc_id",
-        "piece.start",
-        "piece.length",
-        "piece.ids",
-        "doc_tokens",
-        F.monotonically_increasing_id().alias("sequence_id"),
-    )
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.slice(first, TEXTS_AT_ONCE)
+                flat, bounds = encode(texts["text"])
+                owners, starts, lengths, ids, totals = [], [], [], [], []
+                for i, (begin, stop) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+                    whole, tokens = flat[begin:stop].tobytes() + end, stop - begin + 1
+                    for start, length in binary_pieces(tokens, max_tokens):
+                        owners.append(i)
+                        starts.append(start)
+                        lengths.append(length)
+                        ids.append(whole[4 * start : 4 * (start + length)])
+                        totals.append(tokens)
+                columns = [texts["doc_id"].take(pa.array(owners, pa.int64())), starts, lengths, pa.array(ids, pa.binary()), totals]
+                yield pa.record_batch(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
+
+    kinds = "start bigint, length bigint, ids binary, doc_tokens bigint"
+    rows = docs.select("doc_id", "text")
+    pieces = rows.mapInArrow(split, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {kinds}")
+    return pieces.withColumn("sequence_id", F.monotonically_increasing_id())
 
 
 def write_by_length(pieces: DataFrame, path: str) -> None:
