@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,13 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for job output and lineage cuts.
 
     Taken from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
-    folder, which must be on storage that every executor can reach.
+    folder, which must be on storage that every executor can reach.  Only a
+    local session may leave both unset; its warehouse folder then serves.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        # On a local master every task runs on this machine, so any folder is shared.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
