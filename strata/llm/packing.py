@@ -9,6 +9,7 @@ length at a time; :func:`write_by_length` lays the pieces out for that.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,10 +50,13 @@ class WordEncoder:
         if any(s in word for s in self.special):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
-        ids = b""
-        for piece, _ in self.cut(self.normalize(word)):
+        ids, text = b"", self.normalize(word)
+        # Plain letters are never cut.
+        pieces = [text] if text.isascii() and text.isalpha() else [piece for piece, _ in self.cut(text)]
+        for piece in pieces:
             if piece not in self.pieces:
-                self.pieces[piece] = np.array([t.id for t in self.tokenize(piece)], "<u4").tobytes()
+                tokens = self.tokenize(piece)
+                self.pieces[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
             ids += self.pieces[piece]
         return ids
 
@@ -63,7 +67,8 @@ class WordEncoder:
             self.pieces.clear()
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = split.flatten().dictionary_encode()
-        distinct, known = coded.dictionary.to_pylist(), self.words
+        # Through numpy, which makes strings several times faster than to_pylist.
+        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.words
         for word in distinct:
             if word not in known:
                 known[word] = self._word(word)
