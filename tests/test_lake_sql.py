@@ -14,6 +14,7 @@ CASES = [
     (quality.redelivered_files, quality.REDELIVERED_FILES_SQL),
     (quality.bronze_dedup, quality.BRONZE_DEDUP_SQL),
     (lake.bronze_roundtrip, lake.BRONZE_ROUNDTRIP_SQL),
+    (lake.landing_files_roundtrip, lake.LANDING_FILES_ROUNDTRIP_SQL),
     (lake.silver_overwrite, lake.SILVER_OVERWRITE_SQL),
     (lake.schema_overwrite, lake.SCHEMA_OVERWRITE_SQL),
     (lake.snapshot_read, lake.SNAPSHOT_READ_SQL),

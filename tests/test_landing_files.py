@@ -53,3 +53,22 @@ def test_corrupt_and_empty_files(spark, tmp_path):
     good = [r for r in rows if r.nome is not None]
     assert [(r.nome, r.sexo) for r in good] == [("a/b\nc", "F")]
     assert sum(1 for r in rows if r._corrupt_record is not None) == 1
+
+
+def test_named_files_keep_names_order_and_nulls(spark, tmp_path):
+    # Made-up records: odd file names, a copy, positions out of order, every kind of empty text.
+    rows = [
+        ("007", 1, " b\n/\"é ", None), ("007", 0, "", "x"), ("007", 1, " b\n/\"é ", None),
+        ("a/b=c %41:é.json", 0, None, None),
+    ]
+    records = spark.createDataFrame(rows, "source_file string, record_pos int, nome string, sexo string")
+    for name in LANDING_FIELDS:
+        if name not in records.columns:
+            records = records.withColumn(name, F.lit(None).cast("string"))
+    path = str(tmp_path / "named")
+    lf.write_named_landing_files(records, path)
+    back = lf.list_named_landing_files(spark, path).select("source_file", "record_pos", "nome", "sexo")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(set(rows), key=str)
+    bodies = [r.value for r in spark.read.text(path).collect()]
+    assert len(bodies) == 2
+    assert all([*record] == LANDING_FIELDS for body in bodies for record in json.loads(body))
