@@ -1,5 +1,5 @@
 """Runs each operation over a folder of tables: ``documents``, ``labels``,
-``embeddings`` and ``conversations``.
+``embeddings``, ``conversations`` and ``benchmark``.
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame.  Jobs that
 learn hold out a part of the documents, told by a checksum of their id, so that
@@ -13,7 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, language, mixing, neighbours, packing, passages, pseudonyms, simhash, toxicity
+from strata.llm import (
+    chat,
+    collocations,
+    decontamination,
+    hard_negatives,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    pseudonyms,
+    simhash,
+    toxicity,
+)
 from strata.llm import vector_groups as vectors
 from strata.llm.common import bucket_of
 from strata.sources.inputs import read_input
@@ -119,3 +132,33 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced."""
     return pseudonyms.pseudonymise(read_input(spark, tables_dir, "documents"), DEMO_KEY)
+
+
+def hard_negative_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, by id.
+
+    Every seventh vector gets the next label, so that close vectors of another
+    label exist for the search to find.
+    """
+    rows = read_input(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in the benchmark, and in which items."""
+    found = decontamination.find_items(read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_input(spark, tables_dir, "documents"))
