@@ -7,19 +7,22 @@ phrase of the border turns out to be frequent, longer ones can be too, so anothe
 pass counts what it admits, until nothing new is frequent.  The result is exact
 whatever the sample holds.
 
-What is proposed travels as a bitmap of fixed size, one bit for each hash of a phrase.
-Two phrases with one bit only mean that some more are counted.
+Those passes keep counts by hash and end in a bitmap of fixed size, one bit for each
+frequent phrase.  Phrases that share a hash or a bit only mean that some more are looked
+at: a last pass counts the phrases of the bitmap by their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +44,10 @@ UNKNOWN = "und"
 _BREAK, _BLANK = b"\n", b" "
 # Phrases never reach across these marks.
 _WORDS = byte_table({b".,;:!?\n\v\f\r": _BREAK, b"\t": _BLANK})
-_COUNTS = "lang string, phrase string, size int, slot bigint, n bigint"
-_COLUMNS = ["lang", "phrase", "size", "slot", "n"]
+_COUNTS = "lang string, phrase string, size int, n bigint"
+_COLUMNS = ["lang", "phrase", "size", "n"]
+# Different hashes that counts are kept by.
+_KEYS = 1 << 40
 
 
 def _pieces(texts: pa.Array) -> np.ndarray:
@@ -70,103 +75,149 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return pd.util.hash_array(np.array(values.to_pylist(), object), categorize=False)
 
 
-def _slots(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The bit of each hash."""
-    return (hashes % np.uint64(8 * len(bitmap))).astype(np.int64)
+def _slots(bitmap: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """The bit of each phrase; the longest phrases have the second half to themselves."""
+    half = 4 * len(bitmap)
+    return (hashes % np.uint64(half)).astype(np.int64) + half * (size == LONGEST)
 
 
-def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = _slots(bitmap, hashes)
+def _has(bitmap: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    slots = _slots(bitmap, hashes, size)
     return (bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
 
-def count_phrases(texts: pa.Array, langs: pa.Array, before: np.ndarray | None, now: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases whose shorter parts are all in the bitmap ``now``, apart
-    from those that an earlier pass counted with the bitmap ``before``.
-
-    The first pass also gives the number of words per language, as the count of the
-    empty phrase.
+@dataclass
+class Phrases:
+    """The distinct phrases of one size: where each first stands, how often it occurs
+    and whether an earlier pass has counted it."""
+
+    size: int
+    hashes: np.ndarray
+    first: np.ndarray
+    n: np.ndarray
+    counted: np.ndarray
+
+
+class Words:
+    """The words of some texts, as numbers into ``distinct`` and ``langs``."""
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        texts = translate(texts, _WORDS)
+        self.numbers, distinct, sizes = number_words(texts)
+        self.distinct, self.piece = distinct.cast(pa.string()), _pieces(texts)
+        spoken = pc.fill_null(langs, UNKNOWN).dictionary_encode()
+        self.langs, self.lang = spoken.dictionary, np.repeat(spoken.indices.to_numpy().astype(np.int64), sizes)
+
+    def phrases(self, before: np.ndarray | None, now: np.ndarray) -> Iterator[Phrases]:
+        """All phrases whose shorter parts are in the bitmap ``now``; ``counted`` are
+        those whose parts are in the bitmap ``before`` too."""
+        ids, pairs = pd.factorize(self.lang * len(self.distinct) + self.numbers)
+        lang, word = _hashes(self.langs), _hashes(self.distinct)
+        hashes = _mix(lang[pairs // len(word)], word[pairs % len(word)]) if len(pairs) else word
+        word_ids, word_hashes, place = ids, hashes, np.arange(len(ids))
+        counted = np.full(len(hashes), before is not None)
+        for size in range(1, LONGEST + 1):
+            if not len(ids):
+                return
+            first = np.empty(len(hashes), np.int64)
+            first[ids[::-1]] = place[::-1]
+            yield Phrases(size, hashes, first, np.bincount(ids), counted)
+            if size == LONGEST:
+                return
+            # A longer phrase is two of these that overlap in all but their ends.
+            fit = _has(now, hashes, size)[ids]
+            both = fit[:-1] & fit[1:] & (np.diff(place) == 1)
+            both &= self.piece[place[:-1]] == self.piece[place[1:] + size - 1]
+            at = np.flatnonzero(both)
+            known = counted & _has(before, hashes, size) if before is not None else counted
+            known, place = known[ids[at]] & known[ids[at + 1]], place[at]
+            ids, pairs = pd.factorize(ids[at] * len(word_hashes) + word_ids[place + size])
+            hashes = _mix(hashes[pairs // len(word_hashes)], word_hashes[pairs % len(word_hashes)])
+            counted = np.zeros(len(hashes), bool)
+            counted[ids] = known
+
+    def text(self, found: Phrases, which: np.ndarray) -> pa.RecordBatch:
+        """Language, text, size and count of some phrases."""
+        first = found.first[which]
+        words = [self.distinct.take(pa.array(self.numbers[first + i])) for i in range(found.size)]
+        phrase = pc.binary_join_element_wise(*words, " ") if found.size > 1 else words[0]
+        size = np.full(len(first), found.size, np.int32)
+        return pa.record_batch([self.langs.take(pa.array(self.lang[first])), phrase, size, found.n[which]], _COLUMNS)
+
+    def totals(self) -> pa.RecordBatch:
+        """The number of words of each language, as the count of the empty phrase."""
+        n = np.bincount(self.lang, minlength=len(self.langs))
+        return pa.record_batch([self.langs, pa.array([""] * len(n), pa.string()), np.zeros(len(n), np.int32), n], _COLUMNS)
+
+
+def _each(docs: DataFrame, bitmaps: list, make: Callable, schema: str) -> tuple[DataFrame, Broadcast]:
+    """``make(words, *bitmaps)`` of the documents' words, some texts at a time."""
+    # Mostly zeros, so the bitmaps travel compressed.
+    packed = [None if b is None else zstandard.compress(b, 1) for b in bitmaps]
+    sent, text_bytes = docs.sparkSession.sparkContext.broadcast(packed), TEXT_BYTES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = [None if b is None else np.frombuffer(zstandard.decompress(b), np.uint8) for b in sent.value]
+        for batch in by_size(batches, "text", text_bytes):
+            yield from make(Words(batch["text"], batch["lang"]), *opened)
+
+    return docs.select("text", "lang").mapInArrow(run, schema), sent
+
+
+def frequent_bitmap(docs: DataFrame, least: int, proposed: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap that has every phrase found at least ``least`` times in ``docs(text,
+    lang)``.  What is ``proposed`` only saves passes.
+
+    Counts are kept by a hash of the phrase, which makes them small to shuffle; phrases
+    that share one can only add to the bitmap.
     """
-    texts = translate(texts, _WORDS)
-    numbers, distinct, sizes = number_words(texts)
-    if not len(numbers):
-        return
-    distinct, piece = distinct.cast(pa.string()), _pieces(texts)
-    spoken = pc.fill_null(langs, UNKNOWN).dictionary_encode()
-    lang = np.repeat(spoken.indices.to_numpy().astype(np.int64), sizes)
-    ids, pairs = pd.factorize(lang * len(distinct) + numbers)
-    hashes = _mix(_hashes(spoken.dictionary)[pairs // len(distinct)], _hashes(distinct)[pairs % len(distinct)])
-    word_ids, word_hashes = ids, hashes
-    place = np.arange(len(numbers))
-    counted = np.full(len(hashes), before is not None)
-
-    def counts(size: int) -> pa.RecordBatch:
-        first = np.empty(len(hashes), np.int64)
-        first[ids[::-1]] = place[::-1]
-        new = np.flatnonzero(~counted)
-        words = [distinct.take(pa.array(numbers[first[new] + i])) for i in range(size)]
-        phrase = pc.binary_join_element_wise(*words, " ") if size > 1 else words[0]
-        columns = [spoken.dictionary.take(pa.array(lang[first[new]])), phrase, np.full(len(new), size, np.int32)]
-        return pa.record_batch([*columns, _slots(now, hashes[new]) + 1, np.bincount(ids, minlength=len(hashes))[new]], _COLUMNS)
-
-    if before is None:
-        total = np.bincount(lang, minlength=len(spoken.dictionary))
-        zero = np.zeros(len(total), np.int64)
-        yield pa.record_batch([spoken.dictionary, pa.array([""] * len(total)), zero.astype(np.int32), zero, total], _COLUMNS)
-        yield counts(1)
-    for size in range(2, LONGEST + 1):
-        admits = _has(now, hashes)
-        admitted = counted & _has(before, hashes) if before is not None else counted
-        # A phrase is two shorter ones that overlap in all but their ends.
-        fit = admits[ids]
-        both = fit[:-1] & fit[1:] & (np.diff(place) == 1)
-        both &= piece[place[:-1]] == piece[place[1:] + size - 2]
-        at = np.flatnonzero(both)
-        if not len(at):
-            return
-        prefix, suffix = ids[at], ids[at + 1]
-        place = place[at]
-        ids, pairs = pd.factorize(prefix * len(word_hashes) + word_ids[place + size - 1])
-        hashes = _mix(hashes[pairs // len(word_hashes)], word_hashes[pairs % len(word_hashes)])
-        counted = np.zeros(len(hashes), bool)
-        counted[ids] = admitted[prefix] & admitted[suffix]
-        if not counted.all():
-            yield counts(size)
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bits of all ``slot`` values, built in the tasks and sent as a whole."""
-    parts = phrases.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    )
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        bits = np.frombuffer(row["bits"], np.uint8)
-        at = (row["part"] - 1) * len(bits)
-        bitmap[at : at + len(bits)] = bits[: len(bitmap) - at]
-    return bitmap
-
-
-def frequent_phrases(docs: DataFrame, least: int, proposed: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
-    """``(lang, phrase, size, n)`` of every phrase found at least ``least`` times in
-    ``docs(text, lang)``, and a bitmap of them; see :func:`count_phrases` for the
-    empty phrase.  What is ``proposed`` only saves passes."""
-    before, now, found = None, np.zeros(BITMAP_BITS // 8, np.uint8) if proposed is None else proposed, []
-    while True:
-        sent, text_bytes = docs.sparkSession.sparkContext.broadcast((before, now)), TEXT_BYTES
 
-        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in by_size(batches, "text", text_bytes):
-                yield from count_phrases(batch["text"], batch["lang"], *sent.value)
+    def count(words: Words, before: np.ndarray | None, now: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for found in words.phrases(before, now):
+            new = ~found.counted
+            key = (found.hashes[new] % np.uint64(_KEYS)).astype(np.int64) * 2 + (found.size == LONGEST)
+            yield pa.record_batch([key, found.n[new]], ["key", "n"])
 
-        counts = docs.select("text", "lang").mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "size", "slot").agg(F.sum("n").alias("n"))
-        found.append(cut(counts.where((F.col("n") >= least) | (F.col("size") == 0))))
-        grown = now | _bitmap(found[-1].where(F.col("size").between(1, LONGEST - 1)))
-        if (grown == now).all():
-            return reduce(DataFrame.unionAll, found).drop("slot"), now
+    before, now = None, np.zeros(BITMAP_BITS // 8, np.uint8) if proposed is None else proposed
+    half = 4 * len(now)
+    slot = F.expr(f"1 + (key div 2) % {half} + {half} * (key % 2)")
+    while True:
+        counts, sent = _each(docs, [before, now], count, "key bigint, n bigint")
+        frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(slot.alias("slot"))
+        # The tasks build the bitmap; the driver puts its parts together.
+        parts = frequent.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+        )
+        grown = now.copy()
+        for row in parts.toLocalIterator():
+            bits = np.frombuffer(row["bits"], np.uint8)
+            part = grown[(row["part"] - 1) * len(bits) :][: len(bits)]
+            part |= bits[: len(part)]
+        sent.destroy()
+        # The longest phrases admit no others.
+        if (grown[: len(now) // 2] == now[: len(now) // 2]).all():
+            return grown
         before, now = now, grown
 
 
+def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
+    """``(lang, phrase, size, n)`` of every phrase of up to four words found at least
+    ``least`` times in ``docs(text, lang)``, and the number of words of each language as
+    the count of the empty phrase."""
+    sample = cut(docs.sample(SAMPLE_SHARE, seed=13))
+    proposed = frequent_bitmap(sample, max(1, int(least * SAMPLE_SHARE * SAMPLE_SLACK)))
+    frequent = frequent_bitmap(docs, least, proposed)
+
+    def write(words: Words, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield words.totals()
+        for found in words.phrases(None, frequent):
+            yield words.text(found, np.flatnonzero(_has(frequent, found.hashes, found.size)))
+
+    counts, _ = _each(docs, [frequent], write, _COUNTS)
+    exact = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return cut(exact.where((F.col("n") >= least) | (F.col("size") == 0)))
+
+
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
     """The phrases of 2 to 4 words of each language that hold together best:
     ``lang, rank, phrase, a, l, r, n, score``.
@@ -181,11 +232,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     ``docs`` has ``text`` and ``lang``; a NULL language counts as ``und``, a NULL text
     as empty.  Repeated rows count as often as they occur.
     """
-    rows = docs.select("text", "lang")
-    sample = cut(rows.sample(SAMPLE_SHARE, seed=13))
-    lowered = max(1, int(min_count * SAMPLE_SHARE * SAMPLE_SLACK))
-    _, proposed = frequent_phrases(sample, lowered)
-    found, _ = frequent_phrases(rows, min_count, proposed)
+    found = frequent_phrases(docs.select("text", "lang"), min_count)
     exact = lambda c: F.col(c).cast("decimal(38,0)")
     words = F.split("phrase", " ")
     phrases = found.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), words.alias("words"))
