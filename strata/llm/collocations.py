@@ -1,15 +1,16 @@
 """Phrases whose words belong together, counted exactly by Toivonen's method.
 
 A phrase can only be frequent if its parts are.  A sample of the documents proposes
-which phrases are frequent.  One pass over all documents then counts these and their
+which phrases are frequent.  A pass over all documents then counts these and their
 border: the phrases made of proposed ones without being proposed themselves.  Where a
-phrase of the border turns out to be frequent, longer ones can be too, so another
-pass counts what it admits, until nothing new is frequent.  The result is exact
-whatever the sample holds.
-
-Those passes keep counts by hash and end in a bitmap of fixed size, one bit for each
-frequent phrase.  Phrases that share a hash or a bit only mean that some more are looked
-at: a last pass counts the phrases of the bitmap by their text.
+phrase of the border turns out to be frequent, longer ones can be too.  Another pass
+counts what follows from such failures, taking each phrase not counted before for
+frequent, so that nothing can be missing after it.  The result is exact whatever the
+sample holds.
+
+The first pass keeps its counts by hash and ends in a bitmap of fixed size, one bit for
+each frequent phrase.  Phrases that share a hash or a bit only mean that some more are
+looked at: the second pass also counts the phrases of the bitmap by their text.
 """
 
 from __future__ import annotations
@@ -22,12 +23,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import cut
-from strata.llm.words import by_size, byte_table, number_words, translate
+from strata.llm.words import by_size, byte_table, mix, number_words, text_hashes, translate
 
 LONGEST = 4
 MIN_COUNT = 30
@@ -35,10 +35,10 @@ TOP = 2000
 # Share of the documents that the first proposals come from, and how far the count
 # that a phrase needs there is lowered, so that few frequent ones are missed.
 SAMPLE_SHARE = 0.1
-SAMPLE_SLACK = 0.5
+SAMPLE_SLACK = 0.7
 BITMAP_BITS = 1 << 27
 # Text that is counted together, in bytes.
-TEXT_BYTES = 12_000_000
+TEXT_BYTES = 6_000_000
 
 UNKNOWN = "und"
 _BREAK, _BLANK = b"\n", b" "
@@ -65,16 +65,6 @@ def _pieces(texts: pa.Array) -> np.ndarray:
     return np.cumsum(breaks, dtype=np.int32)[at] + np.searchsorted(begin, at, side="right")
 
 
-def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hashes of phrases from those of two parts."""
-    mixed = (a ^ (b + np.uint64(0x632BE59BD9B4E019))) * np.uint64(0x9E3779B97F4A7C15)
-    return mixed ^ (mixed >> np.uint64(29))
-
-
-def _hashes(values: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(np.array(values.to_pylist(), object), categorize=False)
-
-
 def _slots(bitmap: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
     """The bit of each phrase; the longest phrases have the second half to themselves."""
     half = 4 * len(bitmap)
@@ -89,7 +79,7 @@ def _has(bitmap: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
 @dataclass
 class Phrases:
     """The distinct phrases of one size: where each first stands, how often it occurs
-    and whether an earlier pass has counted it."""
+    and whether the first pass has counted it."""
 
     size: int
     hashes: np.ndarray
@@ -108,14 +98,17 @@ class Words:
         spoken = pc.fill_null(langs, UNKNOWN).dictionary_encode()
         self.langs, self.lang = spoken.dictionary, np.repeat(spoken.indices.to_numpy().astype(np.int64), sizes)
 
-    def phrases(self, before: np.ndarray | None, now: np.ndarray) -> Iterator[Phrases]:
-        """All phrases whose shorter parts are in the bitmap ``now``; ``counted`` are
-        those whose parts are in the bitmap ``before`` too."""
+    def phrases(self, frequent: np.ndarray, first_pass: np.ndarray | None = None) -> Iterator[Phrases]:
+        """All phrases whose shorter parts are in the bitmap ``frequent``.
+
+        With the bitmap of the first pass, phrases that it did not count are told from
+        the others, and taken for frequent where longer ones are made of them.
+        """
         ids, pairs = pd.factorize(self.lang * len(self.distinct) + self.numbers)
-        lang, word = _hashes(self.langs), _hashes(self.distinct)
-        hashes = _mix(lang[pairs // len(word)], word[pairs % len(word)]) if len(pairs) else word
+        lang, word = text_hashes(self.langs), text_hashes(self.distinct)
+        hashes = mix(lang[pairs // len(word)], word[pairs % len(word)]) if len(pairs) else word
         word_ids, word_hashes, place = ids, hashes, np.arange(len(ids))
-        counted = np.full(len(hashes), before is not None)
+        counted = np.ones(len(hashes), bool)
         for size in range(1, LONGEST + 1):
             if not len(ids):
                 return
@@ -125,14 +118,14 @@ class Words:
             if size == LONGEST:
                 return
             # A longer phrase is two of these that overlap in all but their ends.
-            fit = _has(now, hashes, size)[ids]
+            fit = (_has(frequent, hashes, size) | ~counted)[ids]
             both = fit[:-1] & fit[1:] & (np.diff(place) == 1)
             both &= self.piece[place[:-1]] == self.piece[place[1:] + size - 1]
             at = np.flatnonzero(both)
-            known = counted & _has(before, hashes, size) if before is not None else counted
+            known = counted if first_pass is None else counted & _has(first_pass, hashes, size)
             known, place = known[ids[at]] & known[ids[at + 1]], place[at]
             ids, pairs = pd.factorize(ids[at] * len(word_hashes) + word_ids[place + size])
-            hashes = _mix(hashes[pairs // len(word_hashes)], word_hashes[pairs % len(word_hashes)])
+            hashes = mix(hashes[pairs // len(word_hashes)], word_hashes[pairs % len(word_hashes)])
             counted = np.zeros(len(hashes), bool)
             counted[ids] = known
 
@@ -150,54 +143,49 @@ class Words:
         return pa.record_batch([self.langs, pa.array([""] * len(n), pa.string()), np.zeros(len(n), np.int32), n], _COLUMNS)
 
 
-def _each(docs: DataFrame, bitmaps: list, make: Callable, schema: str) -> tuple[DataFrame, Broadcast]:
+def _each(docs: DataFrame, bitmaps: list[np.ndarray], make: Callable, schema: str) -> DataFrame:
     """``make(words, *bitmaps)`` of the documents' words, some texts at a time."""
     # Mostly zeros, so the bitmaps travel compressed.
-    packed = [None if b is None else zstandard.compress(b, 1) for b in bitmaps]
-    sent, text_bytes = docs.sparkSession.sparkContext.broadcast(packed), TEXT_BYTES
+    sent = docs.sparkSession.sparkContext.broadcast([zstandard.compress(b, 1) for b in bitmaps])
+    text_bytes = TEXT_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = [None if b is None else np.frombuffer(zstandard.decompress(b), np.uint8) for b in sent.value]
+        opened = [np.frombuffer(zstandard.decompress(b), np.uint8) for b in sent.value]
         for batch in by_size(batches, "text", text_bytes):
             yield from make(Words(batch["text"], batch["lang"]), *opened)
 
-    return docs.select("text", "lang").mapInArrow(run, schema), sent
+    return docs.select("text", "lang").mapInArrow(run, schema)
 
 
-def frequent_bitmap(docs: DataFrame, least: int, proposed: np.ndarray | None = None) -> np.ndarray:
-    """A bitmap that has every phrase found at least ``least`` times in ``docs(text,
-    lang)``.  What is ``proposed`` only saves passes.
+def _frequent(docs: DataFrame, least: int, proposed: np.ndarray) -> np.ndarray:
+    """A bitmap of the phrases found at least ``least`` times, among those that are
+    ``proposed`` and their border.
 
     Counts are kept by a hash of the phrase, which makes them small to shuffle; phrases
     that share one can only add to the bitmap.
     """
 
-    def count(words: Words, before: np.ndarray | None, now: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for found in words.phrases(before, now):
-            new = ~found.counted
-            key = (found.hashes[new] % np.uint64(_KEYS)).astype(np.int64) * 2 + (found.size == LONGEST)
-            yield pa.record_batch([key, found.n[new]], ["key", "n"])
+    def count(words: Words, proposed: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for found in words.phrases(proposed):
+            key = (found.hashes % np.uint64(_KEYS)).astype(np.int64) * 2 + (found.size == LONGEST)
+            yield pa.record_batch([key, found.n], ["key", "n"])
 
-    before, now = None, np.zeros(BITMAP_BITS // 8, np.uint8) if proposed is None else proposed
-    half = 4 * len(now)
+    half = 4 * len(proposed)
     slot = F.expr(f"1 + (key div 2) % {half} + {half} * (key % 2)")
-    while True:
-        counts, sent = _each(docs, [before, now], count, "key bigint, n bigint")
-        frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(slot.alias("slot"))
-        # The tasks build the bitmap; the driver puts its parts together.
-        parts = frequent.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-        )
-        grown = now.copy()
-        for row in parts.toLocalIterator():
-            bits = np.frombuffer(row["bits"], np.uint8)
-            part = grown[(row["part"] - 1) * len(bits) :][: len(bits)]
-            part |= bits[: len(part)]
-        sent.destroy()
-        # The longest phrases admit no others.
-        if (grown[: len(now) // 2] == now[: len(now) // 2]).all():
-            return grown
-        before, now = now, grown
+    counts = _each(docs, [proposed], count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    # The tasks build the bitmap; the driver puts its parts together.
+    parts = (
+        counts.where(F.col("n") >= least)
+        .select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    )
+    bitmap = np.zeros(len(proposed), np.uint8)
+    for row in parts.toLocalIterator():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        place = (row["part"] - 1) * len(bits)
+        bitmap[place : place + len(bits)] = bits[: len(bitmap) - place]
+    return bitmap
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -205,16 +193,17 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     ``least`` times in ``docs(text, lang)``, and the number of words of each language as
     the count of the empty phrase."""
     sample = cut(docs.sample(SAMPLE_SHARE, seed=13))
-    proposed = frequent_bitmap(sample, max(1, int(least * SAMPLE_SHARE * SAMPLE_SLACK)))
-    frequent = frequent_bitmap(docs, least, proposed)
+    proposed = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for _ in range(LONGEST):
+        proposed = _frequent(sample, max(1, int(least * SAMPLE_SHARE * SAMPLE_SLACK)), proposed)
+    frequent = _frequent(docs, least, proposed)
 
-    def write(words: Words, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def write(words: Words, frequent: np.ndarray, proposed: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield words.totals()
-        for found in words.phrases(None, frequent):
-            yield words.text(found, np.flatnonzero(_has(frequent, found.hashes, found.size)))
+        for found in words.phrases(frequent, proposed):
+            yield words.text(found, np.flatnonzero(_has(frequent, found.hashes, found.size) | ~found.counted))
 
-    counts, _ = _each(docs, [frequent], write, _COUNTS)
-    exact = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    exact = _each(docs, [frequent, proposed], write, _COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     return cut(exact.where((F.col("n") >= least) | (F.col("size") == 0)))
 
 

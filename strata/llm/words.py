@@ -41,6 +41,28 @@ def number_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return numbers[real], coded.dictionary, np.diff(ends[offsets - offsets[0]])
 
 
+def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pairs, in order, from those of both parts."""
+    mixed = (a ^ (b + np.uint64(0x632BE59BD9B4E019))) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text, eight bytes at a time."""
+    _, offsets, data = texts.cast(pa.large_string()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    padded = np.frombuffer(bytes(data or b"") + bytes(8), np.uint8)
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    at, left = offsets[:-1].copy(), np.diff(offsets)
+    hashes, open_ = left.astype(np.uint64), np.arange(len(texts))
+    while len(open_ := open_[left[open_] > 0]):
+        unused = np.uint64(8) * (8 - np.minimum(left[open_], 8)).astype(np.uint64)
+        hashes[open_] = mix(hashes[open_], eight[at[open_]] << unused)
+        at[open_] += 8
+        left[open_] -= 8
+    return hashes
+
+
 def by_size(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The batches cut into parts whose texts hold about ``size`` bytes; a longer
     text comes alone."""
