@@ -34,14 +34,16 @@ def write_table(
     present in ``df`` are replaced.  With ``cluster`` (for small summary tables such as gold) rows
     are first hash-partitioned by the partition columns, so each partition
     directory gets exactly one file
-    and the files are written in parallel.  Row-level tables are not
+    and the files are written in parallel, by ``spark.sql.shuffle.partitions`` tasks.  Row-level tables are not
     clustered: one hot partition value would become one huge task.  Schema
     replacement is implicit for Parquet and requested explicitly for
     formats that track a schema.
     """
     writer_df = df
     if partition_by and cluster:
-        writer_df = df.repartition(*partition_by)
+        # Without a count, adaptive execution would merge a small table into one task.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(tasks, *partition_by)
     writer = writer_df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", partition_mode)

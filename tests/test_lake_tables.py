@@ -1,6 +1,7 @@
 """Writes, overwrites, versions, restarts and merges of lake tables."""
 
 import os
+import re
 import shutil
 
 import pytest
@@ -35,6 +36,13 @@ def test_day_read_prunes_partitions(spark, tables, lake_dir):
     assert rows.where(F.col("dt_base") != F.lit("2024-03-15")).count() == 0
 
 
+def test_gold_is_written_by_several_tasks(spark, tables, lake_dir):
+    lake_mod_gold(spark, tables, lake_dir)
+    # Data files are named after the task that wrote them.
+    files = {re.match(r"part-(\d+)", f)[1] for _, _, names in os.walk(f"{lake_dir}/gold/users") for f in names if f.endswith(".parquet")}
+    assert len(files) > 1
+
+
 def test_load_metrics_count_written_files(spark, tables, lake_dir):
     gold = lake_mod_gold(spark, tables, lake_dir)
     m = file_metrics(spark, f"{lake_dir}/gold/users").first()

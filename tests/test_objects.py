@@ -23,6 +23,12 @@ HAND_MADE = [
     ("d.json", '{"nome":"not array"}'),
     ("e.json", "[]"),
     ("f.json", "[1, 2.5, [1]]"),
+    ("g.json", '[{"nome":"a"}]] rest of a broken file'),
+    ("h.json", "1],[2"),
+    ("i.json", '[{"nome":"a"}],"x"'),
+    ("j.json", '[{"nome":"a"}] '),
+    ("k.json", ""),
+    ("l.json", '[{"nome":"a"}]],["'),
 ]
 
 
