@@ -26,7 +26,7 @@ from strata.plans import common as c
 from strata.plans.refresh import DEFAULT_FORMAT
 from strata.schemas import BRONZE, GOLD
 from strata.sources.inputs import load_log
-from strata.sources.tables import path_exists, read_table, write_table
+from strata.sources.tables import folders, path_exists, read_table, write_table
 
 RUN = "run"
 GOLD_LAYER = "gold"
@@ -161,12 +161,7 @@ def _files_of_run(spark: SparkSession, bronze_path: str, run_id: str) -> DataFra
 
 def _run_partitions(spark: SparkSession, path: str) -> set[str]:
     """Run ids with a committed partition under a table's folder."""
-    if not path_exists(spark, path):
-        return set()
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-    return {name.removeprefix(f"{RUN}=") for name in names if name.startswith(f"{RUN}=")}
+    return {name.removeprefix(f"{RUN}=") for name in folders(spark, path) if name.startswith(f"{RUN}=")}
 
 
 def gold_incremental_refresh(
