@@ -1,7 +1,7 @@
 """Erasing people from a lake, on their request.
 
 The lake of this module keeps its row-level tables in folders by person: all records of
-an e-mail are in one of ``PERSON_FOLDERS`` folders of each table.  An erasure reads one
+an e-mail are in one folder of each table.  An erasure reads one
 column of each table to find the folders it touches, and only writes those again.  Every
 kept version of the user table is a folder too, so no version keeps an erased person.
 """
@@ -37,9 +37,11 @@ PERSON_TABLES = {
 }
 
 
-def write_person_lake(spark: SparkSession, landing: DataFrame, root: str, as_of=None) -> None:
-    """Build landing, bronze, silver and gold at ``root`` in folders by person."""
-    folder = F.pmod(F.xxhash64(F.coalesce(email_key("email"), F.lit(""))), F.lit(PERSON_FOLDERS)).cast("string")
+def write_person_lake(
+    spark: SparkSession, landing: DataFrame, root: str, as_of=None, folders: int = PERSON_FOLDERS
+) -> None:
+    """Build landing, bronze, silver and gold at ``root``, each with that many folders by person."""
+    folder = F.pmod(F.xxhash64(F.coalesce(email_key("email"), F.lit(""))), F.lit(folders)).cast("string")
     tables = PERSON_TABLES
     tables["landing"].write(landing.withColumn(PERSON, folder), f"{root}/{tables['landing'].path}")
     bronze = to_bronze(tables["landing"].read(spark, root), keep=[PERSON])

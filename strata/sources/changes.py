@@ -83,7 +83,7 @@ class Change:
         """Let ``rows`` be the whole content of the table, or of the folders ``parts`` of
         its first partition column.  Returns the staged rows."""
         staged = f"{self.folder}/{len(self.manifest)}"
-        table.write(rows.select(*table.schema.fieldNames()), staged)
+        write_table(rows.select(*table.schema.fieldNames()), staged)
         self.manifest.append((len(self.manifest), table.path, parts, table.schema.json(), list(table.partitions), table.summary))
         return read_table(self.spark, staged, table.schema)
 
