@@ -11,7 +11,8 @@ a threshold, and groups are what links connect.
 * A list whose every entry is a link is saturated: it may leave links out, so
   it may grow.
 * An audit compares a bounded sample of vectors with all others after each
-  round.  Rounds go on until the groups hold nearly all links found so.
+  round.  Rounds go on until the groups hold nearly all links found so; if that
+  never happens, the job fails rather than return groups that are too small.
 * At last the members of each group are compared with each other in square
   blocks, which gives every vector's exact number of links in its group.
 
@@ -21,6 +22,7 @@ Equal vectors are one point with a count, so copies are never paired.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +40,11 @@ SORTINGS = 4
 STRETCH = 256
 AUDIT_ROWS = 256
 MIN_RECALL = 0.995
-MAX_ROUNDS = 8
+MAX_ROUNDS = 16
 GROUP_BLOCK = 1024
 
-_EDGE = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float32())])
-_EDGE_TYPE = "a bigint, b bigint, cosine float"
+_EDGE = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
+_EDGE_TYPE = "a bigint, b bigint, cosine double"
 
 
 def _best(ids: np.ndarray, units: np.ndarray, k: int) -> pa.RecordBatch:
@@ -53,7 +55,7 @@ def _best(ids: np.ndarray, units: np.ndarray, k: int) -> pa.RecordBatch:
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
     a = np.repeat(np.arange(len(ids)), near.shape[1])
     b = near.ravel()
-    return pa.record_batch([ids[a], ids[b], cosine[a, b].astype(np.float32)], schema=_EDGE)
+    return pa.record_batch([ids[a], ids[b], cosine[a, b]], schema=_EDGE)
 
 
 def _sorted_pairs(points: DataFrame, seed: int) -> DataFrame:
@@ -151,17 +153,8 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     return cells.select("cell").mapInArrow(compare, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of
-    ``embeddings(vec_id, embedding)``.
-
-    ``n_links`` counts the other vectors with a cosine of at least
-    ``min_cosine``, ``component_id`` is the smallest id reachable over such
-    links, and the row of that id is ``kept``.  Rows without a direction link
-    with nothing.  Vectors must have one length.
-    """
-    rows = usable(embeddings)
-    # A copy's row finds its point by the vector itself.
+def _grouped(rows: DataFrame, min_cosine: float) -> DataFrame:
+    """``(vec, n_links, component_id)`` of the distinct vectors of one length."""
     points = cut(rows.groupBy("vec").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     audit = cut(_audit(points, min_cosine))
     edges = _sorted_pairs(points, 0)
@@ -171,7 +164,7 @@ def groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
         lists = cut(_lists(edges, min_cosine))
         edges = _introduce(lists, points.select("id", "vec"), min_cosine)
         lists = cut(_lists(edges, min_cosine))
-        linked = lists.select("a", F.explode("near").alias("n")).where(F.col("n.cosine") >= min_cosine - 1e-5)
+        linked = lists.select("a", F.explode("near").alias("n")).where(F.col("n.cosine") >= min_cosine)
         found = components(linked.select("a", "n.b"))
         one, two = (found.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
         checked = audit.join(one, "a", "left").join(two, "b", "left")
@@ -179,15 +172,31 @@ def groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
         if recall is None or recall >= MIN_RECALL:
             break
         edges = lists.select("a", F.explode("near").alias("n")).select("a", "n.b", "n.cosine")
+    else:
+        raise RuntimeError(f"after {MAX_ROUNDS} rounds the groups hold only {recall:.4f} of the audited links")
     members = cut(points.join(found, "id"))
     counted = _count_links(members, min_cosine)
-    # Exact cosines can part what the search's rounded ones joined; a member without links stands alone.
-    named = points.select("id", "copies", "vec").join(found, "id", "left").join(counted, "id", "left")
-    by_point = named.select(
+    return points.join(found, "id", "left").join(counted, "id", "left").select(
         "vec",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
+        F.coalesce("component", "id").alias("component_id"),
     )
+
+
+def groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every row of
+    ``embeddings(vec_id, embedding)``.
+
+    ``n_links`` counts the other vectors with a cosine of at least
+    ``min_cosine``, ``component_id`` is the smallest id reachable over such
+    links, and the row of that id is ``kept``.  Rows without a direction link
+    with nothing, nor do vectors of different lengths, which are grouped one
+    length after the other.
+    """
+    rows = cut(usable(embeddings))
+    lengths = [r[0] for r in rows.select(F.size("vec")).distinct().collect()] or [0]
+    by_point = reduce(DataFrame.unionAll, [_grouped(rows.where(F.size("vec") == n), min_cosine) for n in lengths])
+    # A copy's row finds its point by the vector itself.
     by_id = rows.join(by_point, "vec").drop("vec")
     return embeddings.select("vec_id").join(by_id, "vec_id", "left").select(
         "vec_id",

@@ -53,6 +53,29 @@ def test_nearest_against_all(spark, relax, monkeypatch):
     assert hits >= 0.9 * 5 * len(by_query)
 
 
+def test_many_equal_vectors(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(20_000)] + [(20_001, [1.0, 0.0]), (20_002, [2.0, 4.0])]
+    frame = table(spark, rows)
+    found = neighbours.nearest(frame, frame.where("vec_id IN (0, 3, 20001)"), shard_rows=6000).collect()
+    want = {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5], 20_001: [0, 1, 2, 3, 4]}
+    assert {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in want} == want
+
+
+def test_search_skips_most_vectors():
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(40, 64))
+    rows = centres[rng.integers(0, 40, 12_000)] + rng.normal(size=(12_000, 64)) * 0.5
+    ids = np.arange(len(rows))
+    tree, asked = neighbours.VantageTree(ids, rows, 5), ids[::50]
+    found = tree.search(asked, rows[asked], 5, neighbours.RELAX)
+    cosine = all_cosines(rows)[asked]
+    cosine[np.arange(len(asked)), asked] = -1
+    best = {(q, v) for q, row in zip(asked.tolist(), np.argsort(-cosine)[:, :5].tolist(), strict=True) for v in row}
+    hits = best & set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist(), strict=True))
+    assert len(hits) >= 0.9 * len(best)
+    assert tree.compared < 0.5 * len(asked) * len(ids)
+
+
 def test_nearest_of_few_rows(spark):
     frame = table(spark, [(0, [1, 0]), (50, [1, 1]), (50, [1, 1]), (3, [1, 0, 0])])
     found = sorted(tuple(r)[:3] for r in neighbours.nearest(frame, frame).collect())
@@ -82,3 +105,26 @@ def test_large_groups_are_counted_in_blocks(spark, monkeypatch):
     rows = rng.normal(size=16) + rng.normal(size=(400, 16)) * 0.01
     found = vector_groups.groups(table(spark, enumerate(rows))).collect()
     assert {(r["n_links"], r["component_id"]) for r in found} == {(399, 0)}
+
+
+def test_no_link_below_the_threshold(spark):
+    # Two close pairs whose vectors are 0.949995 alike at most across pairs.
+    angle = np.arccos(0.949995)
+    turns = [0.0, 0.1, 0.1 + angle, 0.2 + angle]
+    rows = [(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(turns)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_groups.groups(frame).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2)}
+
+
+def test_vectors_of_different_lengths_never_link(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0, 0.01]), (4, [1.0, 0.0, 0.01]), (5, [2.0])]
+    found = {r["vec_id"]: r["component_id"] for r in vector_groups.groups(table(spark, rows)).collect()}
+    assert found == {1: 1, 2: 2, 3: 1, 4: 2, 5: 5}
+
+
+def test_low_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "MIN_RECALL", 1.1)
+    monkeypatch.setattr(vector_groups, "MAX_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="audited links"):
+        vector_groups.groups(table(spark, enumerate(sample(60))))
