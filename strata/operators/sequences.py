@@ -53,3 +53,19 @@ def previous_value(df, key, bucket, order, value, out) -> DataFrame:
 def next_value(df, key, bucket, order, value, out) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key by ``order``."""
     return _neighbor(df, key, bucket, order, value, out, forward=True)
+
+
+def latest_value(df: DataFrame, key: str, bucket: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the same key up to each row by
+    ``order``, the row itself included.
+
+    ``bucket`` must grow with the first column of ``order``.  As above, buckets are
+    bridged by a summary of one row each.
+    """
+    so_far = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = df.withColumn("_in", F.last(value, ignorenulls=True).over(so_far))
+    held = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v")))
+    ends = df.groupBy(key, bucket).agg(F.max(held).getField("_v").alias("_end"))
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(key, bucket, F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    return within.join(before, [key, bucket]).withColumn(out, F.coalesce("_in", "_before")).drop("_in", "_before")
