@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from strata.operators import objects as obj
 from strata.operators import quality as q
 from strata.operators.layers import to_bronze
+from strata.operators.record_keys import minimal_keys
 from strata.plans import common as c
 from strata.plans.refresh import write_bronze
-from strata.schemas import BRONZE_COLUMNS
+from strata.schemas import BRONZE_COLUMNS, LANDING_FIELDS
 from strata.session import ensure_checkpoint_dir
 from strata.sources.inputs import landing_objects
 from strata.sources.tables import path_exists, read_table, write_table
@@ -70,6 +71,12 @@ def bronze_dedup(spark: SparkSession, tables_dir: str, lake: str | None = None)
     return write_bronze(c.bronze(spark, tables_dir).select(*BRONZE_COLUMNS).dropDuplicates(), root)
 
 
+def landing_key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest combination of landing fields that identifies a record."""
+    c.start(spark)
+    return minimal_keys(c.landing(spark, tables_dir), LANDING_FIELDS)
+
+
 def landing_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object bodies read into rows of nine text fields, one per record."""
     c.start(spark)
