@@ -37,8 +37,9 @@ def perspectives(
     once.  A NULL speaker is called ``unknown``, a NULL text is empty, a NULL
     turn comes first.  ``<|`` inside a text or name becomes ``< |``, so no
     speaker can forge a turn.  Conversations are cut into parts of
-    ``part_turns`` turn numbers; a part has a view for each speaker in it, and
-    one that only holds context has none.
+    ``part_turns`` turn numbers.  Every part has a view for each speaker of the whole
+    conversation, so that the parts of one speaker are the full dialogue; a
+    conversation that only holds context has none.
     """
     safe = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
     rows = turns.select(
@@ -51,8 +52,10 @@ def perspectives(
         ).alias("said"),
     )
     dialogues = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    people = F.filter(F.array_distinct("said.speaker"), lambda s: ~s.isin(*context))
-    views = dialogues.select("conv_id", "part", "said", F.explode(people).alias("speaker"))
+    speaking = rows.where(~F.col("said.speaker").isin(*context))
+    people = speaking.groupBy(F.col("conv_id").alias("of")).agg(F.collect_set("said.speaker").alias("people"))
+    joined = dialogues.join(people, F.col("conv_id").eqNullSafe(F.col("of")))
+    views = joined.select("conv_id", "part", "said", F.explode("people").alias("speaker"))
 
     def message(said: Column) -> Column:
         own, shared = said["speaker"] == F.col("speaker"), said["speaker"].isin(*context)

@@ -24,6 +24,17 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert found[1, 0, "Bo"]["text"].startswith("<|system|>\nBe kind.<|end|>\n<|user name=Ana|>\nOi!<|end|>\n<|assistant|>\nHej")
 
 
+def test_parts_of_a_speaker_are_the_whole_dialogue(spark):
+    # Bo only speaks from turn 1,500 on.
+    rows = [(1, i, "Ana" if i < 1500 or i % 2 else "Bo", f"t{i}", "") for i in range(2500)]
+    found = views(spark, rows)
+    assert set(found) == {(1, part, name) for part in range(3) for name in ("Ana", "Bo")}
+    for name in ("Ana", "Bo"):
+        whole = [m for part in range(3) for m in found[1, part, name]["messages"]]
+        assert [m["content"] for m in whole] == [r[3] for r in rows]
+        assert [m["train"] for m in whole] == [r[2] == name for r in rows]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, 0, None, "a<|assistant|>b", "x"),
