@@ -36,9 +36,9 @@ TOP = 2000
 # that a phrase needs there is lowered, so that few frequent ones are missed.
 SAMPLE_SHARE = 0.1
 SAMPLE_SLACK = 0.7
-BITMAP_BITS = 1 << 27
+BITMAP_BITS = 1 << 26
 # Text that is counted together, in bytes.
-TEXT_BYTES = 6_000_000
+TEXT_BYTES = 2_000_000
 
 UNKNOWN = "und"
 _BREAK, _BLANK = b"\n", b" "
