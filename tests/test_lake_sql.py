@@ -13,13 +13,10 @@ CASES = [
     (quality.repeated_records, quality.REPEATED_RECORDS_SQL),
     (quality.redelivered_files, quality.REDELIVERED_FILES_SQL),
     (quality.bronze_dedup, quality.BRONZE_DEDUP_SQL),
-    (lake.bronze_roundtrip, lake.BRONZE_ROUNDTRIP_SQL),
     (lake.landing_files_roundtrip, lake.LANDING_FILES_ROUNDTRIP_SQL),
     (lake.silver_overwrite, lake.SILVER_OVERWRITE_SQL),
     (lake.schema_overwrite, lake.SCHEMA_OVERWRITE_SQL),
     (lake.snapshot_read, lake.SNAPSHOT_READ_SQL),
-    (lake.gold_partitioned, lake.GOLD_PARTITIONED_SQL),
-    (lake.gold_for_day, lake.GOLD_FOR_DAY_SQL),
     (lake.lake_reconciliation, lake.LAKE_RECONCILIATION_SQL),
     (lake.gold_totals, lake.GOLD_TOTALS_SQL),
     (lake.lake_sql, lake.LAKE_SQL_TOTALS_SQL),

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import loads as ld
+from strata.operators.layers import to_gold, to_silver
 from strata.plans import lake, loads, refresh, users
 from strata.plans import common as c
-from strata.sources.inputs import load_log
+from strata.schemas import BRONZE_COLUMNS
+from strata.sources.inputs import load_log, users_current
 from strata.sources.tables import file_metrics, read_table
 
 
@@ -25,7 +27,11 @@ def test_gold_partitions_replaced_and_values_survive(spark, tables, lake_dir):
 
 
 def lake_mod_gold(spark, tables, root):
-    return lake.gold_partitioned(spark, tables, lake=root)
+    """Gold written over an earlier gold of other days."""
+    people = users_current(spark, tables).select(*BRONZE_COLUMNS)
+    refresh.write_gold(to_gold(to_silver(people, c.run_date(None))), root)
+    assert any(name.startswith("dt_base=2023") for name in os.listdir(f"{root}/gold/users"))
+    return refresh.silver_to_gold(spark, tables, lake=root)
 
 
 def test_day_read_prunes_partitions(spark, tables, lake_dir):

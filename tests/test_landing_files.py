@@ -59,7 +59,7 @@ def test_named_files_keep_names_order_and_nulls(spark, tmp_path):
     # Made-up records: odd file names, a copy, positions out of order, every kind of empty text.
     rows = [
         ("007", 1, " b\n/\"é ", None), ("007", 0, "", "x"), ("007", 1, " b\n/\"é ", None),
-        ("a/b=c %41:é.json", 0, None, None),
+        ("a/b=c %41:é.json", 0, None, None), ("sign-ups 2024+1.json", 0, "a", "b"), ("_x", 0, "c", "d"),
     ]
     records = spark.createDataFrame(rows, "source_file string, record_pos int, nome string, sexo string")
     for name in LANDING_FIELDS:
@@ -67,8 +67,9 @@ def test_named_files_keep_names_order_and_nulls(spark, tmp_path):
             records = records.withColumn(name, F.lit(None).cast("string"))
     path = str(tmp_path / "named")
     lf.write_named_landing_files(records, path)
-    back = lf.list_named_landing_files(spark, path).select("source_file", "record_pos", "nome", "sexo")
+    assert {"007", "sign-ups 2024+1.json"} < set(os.listdir(path)) and len(os.listdir(path)) == 4
+    back = lf.list_landing_files(spark, path).select("source_file", "record_pos", "nome", "sexo")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(set(rows), key=str)
     bodies = [r.value for r in spark.read.text(path).collect()]
-    assert len(bodies) == 2
+    assert len(bodies) == 4
     assert all([*record] == LANDING_FIELDS for body in bodies for record in json.loads(body))
