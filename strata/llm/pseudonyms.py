@@ -10,13 +10,18 @@ number still finds one.
 ====================  =========================================================
 payment card number   13 to 19 digits with a valid check digit, which the
                       pseudonym has too
-phone number          ``+1 (319) 555-0100`` and the like; area code and
-                      exchange stay valid; other countries keep their code's
-                      first two digits
+phone number          ``+1 (319) 555-0100``, ``319-555-0100`` and the like; area
+                      code and exchange stay valid, and a number has one
+                      pseudonym with and without ``+1``; other countries keep
+                      their code's first two digits
+IBAN                  country and letters stay; the check digits are valid
 social security no.   ``123-45-6789``, never a number that is not issued
 IPv4 address          four numbers up to 255
 date                  ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``MM/dd/yyyy`` from 1900
-                      to 2099; one day in any notation gives one day
+                      to 2099, also before a time of day; one day in any
+                      notation gives one day.  Days up to the 12th and later
+                      ones are permuted apart: only the later ones show which
+                      of the slashed notations they are in
 e-mail address        has no fixed size to permute: its name becomes a keyed
                       token at ``example.com``
 ====================  =========================================================
@@ -31,28 +36,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-FIRST_DAY = "1900-01-01"
+FIRST_YEAR, MONTHS = 1900, 2400
+# A permuted day such as the 31st of June is permuted again, at most this often.
+# All but 3 in 100 days exist, so no key gets near the limit.
+DAY_TRIES = 16
+EMAIL_DIGITS = 24
 
 _EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 _DATE = r"(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d"
 _SSN = r"\d{3}-\d\d-\d{4}"
 _PHONE = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+[2-9]\d(?:[ .-]?\(?\d\)?){6,12}"
+_LOCAL = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
 _CARD = r"\d(?:[ -]?\d){12,18}"
+_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 # A number next to a letter, digit or another part of a longer number is none of these.
 PATTERN = (
     rf"(?<![\w.+-]){_EMAIL}"
-    rf"|(?<![\w+./-])(?:{_IP}|{_DATE}|{_SSN}|{_PHONE}|{_CARD})(?![\w/]|[.-]\d)"
+    rf"|(?<![\w+./-])(?:(?:{_DATE})(?=T\d\d:)"
+    rf"|(?:{_IP}|{_DATE}|{_SSN}|{_PHONE}|{_LOCAL}|{_CARD}|{_IBAN})(?![\w/]|[.-]\d))"
 )
 # No match is possible in a text without one of these.
 _HINT = r"@|\d[\d/.() -]{5}"
 
 
-def _permute(left: Column, right: Column, a: int | Column, b: int | Column, key: str, kind: str) -> Column:
+def _permute(left: Column, right: Column, a: int | Column, b: int | Column, key: Column, kind: str) -> Column:
     """A keyed permutation of the pairs ``0 <= left < a, 0 <= right < b``."""
 
     def shift(round_: Column, half: Column, size) -> Column:
-        text = F.concat_ws(":", F.lit(key), F.lit(kind), round_.cast("string"), half.cast("string"))
+        text = F.concat_ws(":", key, F.lit(kind), round_.cast("string"), half.cast("string"))
         return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint") % size
 
     def step(state: Column, i: Column) -> Column:
@@ -101,8 +113,8 @@ def _luhn(payload: Column) -> Column:
     return ((F.lit(10) - F.aggregate(places, F.lit(0), add) % 10) % 10).cast("string")
 
 
-def _digit_string(digits: Column, key: str, kind: str) -> Column:
-    """Permutes strings of up to 18 digits among those of their length."""
+def _digit_string(digits: Column, key: Column, kind: str) -> Column:
+    """Permutes strings of 2 to 36 digits among those of their length."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
     size = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("bigint")
@@ -116,7 +128,7 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     def renew(digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
         new = _let(_digit_string(payload, key, "card"), lambda n: _refill(value, F.concat(n, _luhn(n))))
@@ -125,16 +137,16 @@ def _card(value: Column, key: str) -> Column:
     return _let(_digits(value), renew)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     def american(digits: Column) -> Column:
         part = lambda at, n: F.substring(digits, at, n).cast("bigint")
-        area, exchange, line = part(2, 3) - 200, part(5, 3) - 200, part(8, 4)
+        area, exchange, line = part(-10, 3) - 200, part(-7, 3) - 200, part(-4, 4)
         number = (area * 800 + exchange) * 10000 + line
         new = _permute(F.floor(number / 80000), number % 80000, 80000, 80000, key, "phone")
         text = _let(
             new["l"] * 80000 + new["r"],
             lambda n: F.concat(
-                F.lit("1"),
+                F.when(value.startswith("+"), "1").otherwise(""),
                 (F.floor(n / 8000000) + 200).cast("string"),
                 (F.floor(n / 10000) % 800 + 200).cast("string"),
                 _pad(n % 10000, 4),
@@ -146,10 +158,36 @@ def _phone(value: Column, key: str) -> Column:
         rest = F.substring(digits, F.lit(3), F.length(digits) - 2)
         return _refill(value, F.concat(F.substring(digits, 1, 2), _digit_string(rest, key, "phone")))
 
-    return F.when(value.startswith("+1"), _let(_digits(value), american)).otherwise(_let(_digits(value), other))
+    abroad = value.startswith("+") & ~value.startswith("+1")
+    return F.when(abroad, _let(_digits(value), other)).otherwise(_let(_digits(value), american))
 
 
-def _social_security(value: Column, key: str) -> Column:
+def _mod_97(text: Column) -> Column:
+    """Remainder of a number written in digits and letters (A is 10, Z is 35)."""
+
+    def add(rest: Column, char: Column) -> Column:
+        digit = char.rlike(r"\d")
+        return F.when(digit, rest * 10 + F.ascii(char) - 48).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def _bank_account(value: Column, key: Column) -> Column:
+    def renew(plain: Column) -> Column:
+        country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain) - 4)
+
+        def write(digits: Column) -> Column:
+            rest = _mod_97(F.concat(_refill(account, digits), country, F.lit("00")))
+            return _refill(value, F.concat(_pad(98 - rest, 2), digits))
+
+        valid = _mod_97(F.concat(account, F.substring(plain, 1, 4))) == 1
+        new = _let(_digit_string(_digits(account), key, "iban"), write)
+        return F.when(valid & (F.length(_digits(account)) > 1), new)
+
+    return _let(F.replace(value, F.lit(" "), F.lit("")), renew)
+
+
+def _social_security(value: Column, key: Column) -> Column:
     area, group, serial = (F.substring(value, at, n).cast("bigint") for at, n in ((1, 3), (5, 2), (8, 4)))
     issued = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     place = area - F.when(area > 666, 2).otherwise(1)
@@ -163,7 +201,7 @@ def _social_security(value: Column, key: str) -> Column:
     return F.when(issued, _let(new, write))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     def renew(parts: Column) -> Column:
         new = _permute(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65536, 65536, key, "ip")
         numbers = lambda p: [F.floor(p["l"] / 256), p["l"] % 256, F.floor(p["r"] / 256), p["r"] % 256]
@@ -173,28 +211,44 @@ def _address(value: Column, key: str) -> Column:
     return _let(F.split(value, r"\.").cast("array<bigint>"), renew)
 
 
-def _date(value: Column, key: str) -> Column:
-    def renew(layout: str) -> Column:
-        day = F.date_diff(F.try_to_date(value, layout), F.lit(FIRST_DAY).cast("date"))
-
-        def write(day: Column) -> Column:
-            # 1900 to 2099 has 17 * 4297 days.
-            new = _permute(F.floor(day / 4297), day % 4297, 17, 4297, key, "date")
-            moved = _let(new, lambda p: (p["l"] * 4297 + p["r"]).cast("int"))
-            return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), layout)
+def _date(value: Column, key: Column) -> Column:
+    def exists(day: Column) -> Column:
+        first = F.make_date(F.lit(FIRST_YEAR) + F.floor(day["l"] / 12).cast("int"), (day["l"] % 12 + 1).cast("int"), F.lit(1))
+        return day["r"] + 13 <= F.dayofmonth(F.last_day(first))
+
+    def move(date: Column) -> Column:
+        month = (F.year(date) - FIRST_YEAR) * 12 + F.month(date) - 1
+        early = F.dayofmonth(date) <= 12
+        start, days = F.when(early, 1).otherwise(13), F.when(early, 12).otherwise(19)
+        again = lambda day: _permute(day["l"], day["r"], MONTHS, days, key, "date")
+        new = F.aggregate(
+            F.sequence(F.lit(2), F.lit(DAY_TRIES)),
+            _permute(month, F.dayofmonth(date) - start, MONTHS, days, key, "date"),
+            lambda day, _: F.when(early | exists(day), day).otherwise(again(day)),
+        )
+        return _let(
+            new,
+            lambda day: F.make_date(
+                F.lit(FIRST_YEAR) + F.floor(day["l"] / 12).cast("int"),
+                (day["l"] % 12 + 1).cast("int"),
+                (start + day["r"]).cast("int"),
+            ),
+        )
 
-        return _let(day, lambda d: F.when(d.isNotNull(), write(d)))
+    def renew(layout: str) -> Column:
+        write = lambda date: F.when(date.isNotNull(), F.date_format(move(date), layout))
+        return _let(F.try_to_date(value, layout), write)
 
     slashes = F.coalesce(renew("dd/MM/yyyy"), renew("MM/dd/yyyy"))
     return F.when(value.contains("/"), slashes).otherwise(renew("yyyy-MM-dd"))
 
 
-def _email(value: Column, key: str) -> Column:
-    token = F.sha2(F.concat_ws(":", F.lit(key), F.lit("email"), F.lower(value)), 256)
-    return F.concat(F.lit("user-"), F.substring(token, 1, 12), F.lit("@example.com"))
+def _email(value: Column, key: Column) -> Column:
+    token = F.sha2(F.concat_ws(":", key, F.lit("email"), F.lower(value)), 256)
+    return F.concat(F.lit("user-"), F.substring(token, 1, EMAIL_DIGITS), F.lit("@example.com"))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one match of :data:`PATTERN`; NULL if it isn't valid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
@@ -203,6 +257,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(_IP), _address(value, key))
         .when(whole(_DATE), _date(value, key))
         .when(whole(_SSN), _social_security(value, key))
+        .when(whole(_LOCAL), _phone(value, key))
+        .when(value.rlike("^[A-Z]"), _bank_account(value, key))
         .otherwise(_card(value, key))
     )
 
@@ -212,10 +268,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` is the secret that the pseudonyms depend on; use one key for all
     documents that should stay linked.  NULL and empty texts stay as they are,
-    as do all other columns.
+    as do all other columns.  The key reaches the tasks as a row of its own: a
+    constant would show in the query plan, and so in event logs.
     """
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
+    held = "_secret" + "_" * max(map(len, docs.columns))  # No column has this name.
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    new = F.transform(found, lambda value: F.coalesce(pseudonym(value, key), value))
+    new = F.transform(found, lambda value: F.coalesce(pseudonym(value, F.col(held)), value))
     between = F.split("text", PATTERN, -1)
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn("text", F.when(F.col("text").rlike(_HINT), joined).otherwise(F.col("text")))
+    return docs.withColumn(held, secret).withColumn("text", F.when(F.col("text").rlike(_HINT), joined).otherwise(F.col("text"))).drop(held)
