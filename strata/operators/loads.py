@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +71,24 @@ def file_states(landing: DataFrame, log: DataFrame, layer: str = BRONZE_LAYER) -
 def due_rows(landing: DataFrame, log: DataFrame, layer: str = BRONZE_LAYER) -> DataFrame:
     """Landing rows of files without a successful attempt (names exact)."""
     return landing.join(loaded_files(log, layer), "source_file", "left_anti")
+
+
+def ok_entries(log: DataFrame, files: DataFrame, run_id: str, started: dt.datetime, layer: str) -> DataFrame:
+    """Log entries of one successful attempt at each of ``files`` (a ``source_file`` column)."""
+    top = log.agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("_top"))
+    tries = log.where(F.col("layer") == layer).groupBy("source_file").agg(F.count(F.lit(1)).alias("_tries"))
+    # ``top`` is one row; ids are unique (not dense) above the largest id.
+    return (
+        files.join(tries, "source_file", "left")
+        .crossJoin(F.broadcast(top))
+        .select(
+            (F.col("_top") + 1 + F.monotonically_increasing_id()).alias("load_id"),
+            F.lit(layer).alias("layer"),
+            "source_file",
+            F.lit(run_id).alias("run_id"),
+            (F.coalesce(F.col("_tries"), F.lit(0)) + 1).cast("int").alias("attempt"),
+            F.lit("ok").alias("status"),
+            F.lit(started).alias("started_at"),
+            F.current_timestamp().alias("finished_at"),
+        )
+    )

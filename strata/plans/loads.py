@@ -77,28 +77,7 @@ class LoadLog:
     def write_ok(self, files: DataFrame, run_id: str, started: dt.datetime, layer: str) -> None:
         """Log one ``ok`` attempt per file of ``files`` (a ``source_file``
         column) as the entries of run ``run_id``, which appear all at once."""
-        log = self.all()
-        top = log.agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("_top"))
-        tries = (
-            log.where(F.col("layer") == layer)
-            .groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("_tries"))
-        )
-        # ``top`` is one row; ids are unique (not dense) above the largest id.
-        entries = (
-            files.join(tries, "source_file", "left")
-            .crossJoin(F.broadcast(top))
-            .select(
-                (F.col("_top") + 1 + F.monotonically_increasing_id()).alias("load_id"),
-                F.lit(layer).alias("layer"),
-                "source_file",
-                F.lit(run_id).alias("run_id"),
-                (F.coalesce(F.col("_tries"), F.lit(0)) + 1).cast("int").alias("attempt"),
-                F.lit("ok").alias("status"),
-                F.lit(started).alias("started_at"),
-                F.current_timestamp().alias("finished_at"),
-            )
-        )
+        entries = ld.ok_entries(self.all(), files, run_id, started, layer)
         _write_run(entries, self.path, run_id)
 
 
