@@ -15,6 +15,7 @@ labels.  The same scores then point at the offending sentences.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,11 +27,15 @@ from strata.llm.common import cut
 
 # Labelled documents of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 3000
-# Words a model may hold.
-VOCABULARY = 512
-# Leading bytes of longer words that also count as a word, so that a model
-# knows inflected forms it has not seen.
+# Standard errors by which a word must be more frequent in toxic documents.
+SIGNIFICANT = 4
+# Leading bytes of longer words that also count as a word, up to the end of a
+# letter, so that a model knows inflected forms it has not seen.
 STEM = 5
+# Sentence ends besides ".", "!" and "?": of Chinese and Japanese, Hindi, Arabic.
+SENTENCE_ENDS = [mark.encode() for mark in "。！？।؟"]
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]{2,}")
 
 SCORES = "struct<score:double,sentences:array<struct<start:int,text:string,score:double>>>"
 
@@ -48,10 +53,31 @@ def _byte_table() -> bytes:
 _TABLE = _byte_table()
 
 
+def _flat(text: str | None) -> bytes:
+    """The text as words and line feeds, every byte in its place."""
+    flat = (text or "").encode().translate(_TABLE)
+    if not flat.isascii():
+        for mark in SENTENCE_ENDS:
+            flat = flat.replace(mark, b"\n" * len(mark))
+    return flat
+
+
+def _stem(word: bytes) -> bytes:
+    end = STEM
+    while end < len(word) and word[end] & 0xC0 == 0x80:
+        end += 1
+    return word[:end] + b"*"
+
+
 def _words(sentence: bytes) -> set[bytes]:
-    """Distinct words of a translated sentence, and stems, marked by ``*``."""
+    """Distinct words of a flat sentence, and stems, marked by ``*``.  In scripts
+    written without spaces each pair of neighbouring letters counts as a word too."""
     words = {*sentence.split()}
-    return words | {word[:STEM] + b"*" for word in words if len(word) > STEM}
+    words |= {_stem(word) for word in words if len(word) > STEM}
+    if not sentence.isascii():
+        for run in _UNSPACED.findall(sentence.decode()):
+            words.update(pair.encode() for pair in {run[i : i + 2] for i in range(len(run) - 1)})
+    return words
 
 
 @dataclass(frozen=True)
@@ -98,13 +124,13 @@ def learn(
     docs: DataFrame,
     labels: DataFrame,
     sample_per_class: int = SAMPLE_PER_CLASS,
-    vocabulary: int = VOCABULARY,
 ) -> ToxicityModel:
     """Fit a model on documents ``(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most ``sample_per_class`` documents of each class are used, chosen by a
     hash of their id.  Rows without id or label are skipped; of several labels
-    for one document the highest counts.  Without a toxic example the model
+    for one document the highest counts.  The model holds every word that is
+    significantly more frequent in the toxic ones.  Without a toxic example it
     calls nothing toxic.
     """
     one_each = (
@@ -127,9 +153,8 @@ def learn(
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        found = (_words((t or "").encode().translate(_TABLE)) for t in texts.to_pylist())
-        # A stem may end within a character: one character stands for each byte.
-        return pa.array([[w.decode("latin-1") for w in words] for words in found], pa.list_(pa.string()))
+        found = (_words(_flat(text)) for text in texts.to_pylist())
+        return pa.array([[w.decode() for w in words] for words in found], pa.list_(pa.string()))
 
     seen = (
         sample.select("toxic", F.explode(distinct_words("text")).alias("word"))
@@ -139,15 +164,16 @@ def learn(
     share = (F.col("n") + 1) / (clean + toxic + 2)
     gap = F.col("bad") / toxic - (F.col("n") - F.col("bad")) / max(clean, 1)
     score = gap / F.sqrt(share * (1 - share) * (1 / toxic + 1 / max(clean, 1)))
-    top = seen.select("word", score.alias("z")).where("z > 4").orderBy(F.desc("z"), "word")
-    words = [r["word"].encode("latin-1") for r in top.limit(vocabulary).collect()]
+    # The sample bounds their number.
+    telling = seen.where(score > SIGNIFICANT).select("word").orderBy("word")
+    words = [r["word"].encode() for r in telling.collect()]
     index = {w: i for i, w in enumerate(words)}
 
     @F.arrow_udf("array<array<int>>")
     def known_words(texts: pa.Array) -> pa.Array:
         bags = []
         for text in texts.to_pylist():
-            lines = (text or "").encode().translate(_TABLE).split(b"\n")
+            lines = _flat(text).split(b"\n")
             bags.append([[index[w] for w in hits] for s in lines if (hits := index.keys() & _words(s))])
         return pa.array(bags, pa.list_(pa.list_(pa.int32())))
 
@@ -169,7 +195,7 @@ def scores(text: str | Column, model: ToxicityModel, offending: float = 0.5) ->
         known, rows = model.words.keys(), []
         for text in texts.to_pylist():
             raw = (text or "").encode()
-            flat = raw.translate(_TABLE)
+            flat = _flat(text)
             clean, found, start = -_softplus(model.leak), [], 0
             if not known.isdisjoint(_words(flat)):
                 for sentence in flat.split(b"\n"):

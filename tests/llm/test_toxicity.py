@@ -29,6 +29,30 @@ def test_learns_from_document_labels_and_finds_the_sentence(spark):
         assert len(row["out"]["sentences"]) == row["toxic"]
 
 
+def test_text_without_spaces(spark):
+    # Made-up texts of random letters; every other one holds a made-up slur.
+    rng, rows = random.Random(5), []
+    for i in range(400):
+        sentences = ["".join(rng.choices("天地玄黄宇宙洪荒日月", k=9)) for _ in range(4)]
+        if i % 2:
+            sentences[rng.randrange(4)] = "天地" + "龘靐" + "日月"
+        rows.append((i, "。".join(sentences), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.drop("toxic").where("doc_id < 300"), docs.drop("text"))
+    for row in docs.where("doc_id >= 300").withColumn("out", toxicity.scores("text", model)).collect():
+        assert (row["out"]["score"] >= 0.7) == bool(row["toxic"])
+        assert [s["text"] for s in row["out"]["sentences"]] == ["天地龘靐日月"] * row["toxic"]
+
+
+def test_every_telling_word_counts(spark):
+    # 600 made-up slurs, each in its own 20 documents of the 12,000 toxic ones.
+    slurs = [f"{i:03d}x".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(600)]
+    rows = [(i, f"{slurs[i % 600]} tree" if i < 12_000 else "the tree", int(i < 12_000)) for i in range(24_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.drop("toxic"), docs.drop("text"), sample_per_class=12_000)
+    assert sum(w.endswith(b"x") for w in model.words) == 600
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "zork"), (4, "zork. " * 30_000), (5, "É zork!")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1), (9, 1)], "doc_id long, toxic int")
