@@ -34,6 +34,22 @@ def test_every_minimal_key(spark, monkeypatch, rows, values):
     assert sorted(tuple(r) for r in rk.minimal_keys(frame, names).collect()) == brute(data, names)
 
 
+def test_only_rows_whose_hashes_meet_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(rk, "SAMPLE_ROWS", 20)
+    compared, agreements = [], rk._agreements
+
+    def counted(records, *rest):
+        compared.append(records.count())
+        return agreements(records, *rest)
+
+    monkeypatch.setattr(rk, "_agreements", counted)
+    # Made up: only one pair of rows shares both "a" and "b".
+    data = [(str(i // 2), str(i % 2 if i else 1), str(i)) for i in range(3000)]
+    frame = spark.createDataFrame(data, "a string, b string, c string")
+    assert [tuple(r) for r in rk.minimal_keys(frame, ["a", "b", "c"]).collect()] == [("c", 1, 0)]
+    assert max(compared) <= 200
+
+
 def test_landing(spark, small_tables):
     landing = c.landing(spark, small_tables).select(*LANDING_FIELDS)
     found = sorted(tuple(r) for r in quality.landing_key_discovery(spark, small_tables).collect())
