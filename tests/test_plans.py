@@ -3,6 +3,7 @@
 from strata.operators.layers import to_gold
 from strata.plans import common as c
 from strata.plans import lake, quality, reports, users
+from strata.sources.landing_files import list_landing_files
 
 
 def plan_of(df):
@@ -35,6 +36,13 @@ def test_no_python_evaluation_in_jobs(spark, tables):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
+def test_landing_files_are_read_whole_and_parsed_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"nome":"x"}]\n')
+    plan = plan_of(list_landing_files(spark, str(tmp_path)))
+    assert "Format: BINARYFILE" in plan
+    assert plan.count("from_json(StructField(") == 1
+
+
 def test_hot_key_aggregates_combine_before_shuffle(spark, tables):
     plan = plan_of(reports.daily_user_counts(spark, tables))
     assert plan.index("partial_count") < plan.rindex("Exchange")
