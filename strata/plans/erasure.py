@@ -19,6 +19,7 @@ from strata.operators.layers import to_bronze, to_gold, to_silver
 from strata.plans import common as c
 from strata.schemas import BRONZE, GOLD, GOLD_PARTITIONS, LISTED_LANDING, SILVER, USERS
 from strata.sources.changes import Change, LakeTable, finish_changes, mark
+from strata.sources.tables import write_table
 
 PERSON_FOLDERS = 64
 PERSON, MERGE = "person", "merge"
@@ -44,10 +45,11 @@ def write_person_lake(
     folder = F.pmod(F.xxhash64(F.coalesce(email_key("email"), F.lit(""))), F.lit(folders)).cast("string")
     tables = PERSON_TABLES
     tables["landing"].write(landing.withColumn(PERSON, folder), f"{root}/{tables['landing'].path}")
+    # Landing files each belong to one folder, so the next layers need no shuffle.
     bronze = to_bronze(tables["landing"].read(spark, root), keep=[PERSON])
-    tables["bronze"].write(bronze, f"{root}/{tables['bronze'].path}")
+    write_table(bronze, f"{root}/{tables['bronze'].path}", partition_by=[PERSON])
     silver = to_silver(tables["bronze"].read(spark, root), c.run_date(as_of), keep=[PERSON])
-    tables["silver"].write(silver, f"{root}/{tables['silver'].path}")
+    write_table(silver, f"{root}/{tables['silver'].path}", partition_by=[PERSON])
     GOLD_TABLE.write(to_gold(tables["silver"].read(spark, root)), f"{root}/{GOLD_TABLE.path}")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from strata.operators.layers import to_bronze, to_gold, to_silver
 from strata.operators.loads import due_rows
+from strata.plans import common as c
 from strata.plans import erasure, rollback
 from strata.schemas import LISTED_LANDING, USERS
 from strata.sources import changes
@@ -142,3 +143,17 @@ def test_rollback(spark, lake_dir, monkeypatch, step):
     left = rollback.LOG_RUNS.read(spark, lake_dir)
     assert {(r["load_id"], r["status"]) for r in left.collect()} == {(1, "ok"), (2, "undone"), (3, "undone"), (4, "failed"), (5, "undone")}
     assert {r["source_file"] for r in due_rows(records, left).collect()} == {"f1.json", "f2.json"}
+
+
+def test_only_landing_is_shuffled_to_build_the_lake_by_person(spark, small_tables, lake_dir, monkeypatch):
+    shuffled, write = [], LakeTable.write
+
+    def noted(table, *rest):
+        shuffled.append(table.path)
+        write(table, *rest)
+
+    monkeypatch.setattr(LakeTable, "write", noted)
+    erasure.write_person_lake(spark, c.landing(spark, small_tables), lake_dir, folders=2)
+    assert shuffled == ["landing/users", "gold/users"]
+    rows = {name: erasure.PERSON_TABLES[name].read(spark, lake_dir).count() for name in ("landing", "bronze", "silver")}
+    assert len(set(rows.values())) == 1
