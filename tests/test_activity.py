@@ -1,9 +1,11 @@
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import matching
 from strata.operators.matching import match_people, name_key
 from strata.plans import activity as ac
 from strata.plans import common as c
@@ -77,6 +79,33 @@ def test_planted_misspellings(spark):
     assert right >= 140 and sum(v is not None for v in rows.values()) - right <= 5
 
 
+def test_pairs_count_once_and_are_kept_by_grade(spark, monkeypatch):
+    # Made-up people who share many keys; those of more than 40 people are not used.
+    monkeypatch.setattr(matching, "MAX_SHARED", 40)
+    rng = random.Random(1)
+    make = lambda tag, n: [
+        (f"{tag}{i}", rng.choice("AB") + "na", dt.date(2000, rng.randint(1, 3), rng.randint(1, 3)), f"1199{rng.randint(10, 13)}{rng.randint(0, 3)}555{rng.randint(0, 9)}")
+        for i in range(n)
+    ]
+    typed, known = make("t", 30), make("k", 600)
+
+    def keys(person, dates):
+        _, name, _, phone = person
+        return {*((d, name[0]) for d in dates), *((d, phone[-4:]) for d in dates), "s" + phone[:6], "e" + phone[-6:]}
+
+    own = {p[0]: keys(p, [p[2]]) for p in known}
+    shared = Counter(k for found in own.values() for k in found)
+    slips = lambda d: [d, dt.date(d.year, d.day, d.month), dt.date(d.year + 1, d.month, d.day)]
+    pairs = sum(any(shared[k] <= 40 for k in keys(t, slips(t[2])) & found) for t in typed for found in own.values())
+    assert 0 < pairs < len(typed) * len(known)
+
+    kept, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    match_people(spark.createDataFrame(typed, PEOPLE).withColumnRenamed("id", "typed"), spark.createDataFrame(known, PEOPLE), "typed", "id").collect()
+    assert kept[0].agg(F.sum("n")).first()[0] == pairs
+    assert kept[0].count() < pairs / 2
+
+
 def test_name_key(spark):
     names = spark.createDataFrame([("Dr. JOÃO  da Silva ",), ("Sra. Ana",), (" ",), (None,)], "n string")
     assert [r[0] for r in names.select(name_key(names["n"])).collect()] == ["joao da silva", "ana", None, None]
