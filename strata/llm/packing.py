@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 MAX_TOKENS = 4096
 # Words whose ids a Python worker remembers, at most.
 CACHED_WORDS = 600_000
-# Texts that are encoded together.
-TEXTS_AT_ONCE = 2048
+# Texts that are encoded together; all their ids and positions are in memory at a time.
+TEXTS_AT_ONCE = 512
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -119,6 +119,8 @@ def pack(
     end = np.array([end_id], "<u4").tobytes()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that ran other steps before still holds the memory they have freed.
+        pa.default_memory_pool().release_unused()
         encode = encoder(tokenizer)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):

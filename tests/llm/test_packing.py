@@ -39,3 +39,17 @@ def test_limits(spark):
     assert packing.pack(empty, PATH).count() == 0
     with pytest.raises(ValueError, match="power of two"):
         packing.pack(empty, PATH, max_tokens=1000)
+
+
+def test_few_texts_are_encoded_at_a_time(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+
+    class Counted(packing.WordEncoder):
+        def __call__(self, texts):
+            sizes.add(len(texts) > 512)
+            return super().__call__(texts)
+
+    monkeypatch.setattr(packing, "encoder", Counted)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('word ', id) AS text").coalesce(1)
+    assert packing.pack(docs, PATH).select("doc_id").distinct().count() == 3000
+    assert sizes.value == 0
