@@ -15,7 +15,7 @@ looked at: the second pass also counts the phrases of the bitmap by their text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,8 +46,8 @@ _BREAK, _BLANK = b"\n", b" "
 _WORDS = byte_table({b".,;:!?\n\v\f\r": _BREAK, b"\t": _BLANK})
 _COUNTS = "lang string, phrase string, size int, n bigint"
 _COLUMNS = ["lang", "phrase", "size", "n"]
-# Different hashes that counts are kept by.
-_KEYS = 1 << 40
+# Different hashes that counts are kept by; a key has one more bit, five bytes in all.
+_KEYS = 1 << 39
 
 
 def _pieces(texts: pa.Array) -> np.ndarray:
@@ -157,9 +157,9 @@ def _each(docs: DataFrame, bitmaps: list[np.ndarray], make: Callable, schema: st
     return docs.select("text", "lang").mapInArrow(run, schema)
 
 
-def _frequent(docs: DataFrame, least: int, proposed: np.ndarray) -> np.ndarray:
-    """A bitmap of the phrases found at least ``least`` times, among those that are
-    ``proposed`` and their border.
+def _frequent(docs: DataFrame, least: int, proposed: np.ndarray, sizes: Collection[int] = range(1, LONGEST + 1)) -> np.ndarray:
+    """A bitmap of the phrases of the given ``sizes`` found at least ``least`` times,
+    among those that are ``proposed`` and their border.
 
     Counts are kept by a hash of the phrase, which makes them small to shuffle; phrases
     that share one can only add to the bitmap.
@@ -167,6 +167,8 @@ def _frequent(docs: DataFrame, least: int, proposed: np.ndarray) -> np.ndarray:
 
     def count(words: Words, proposed: np.ndarray) -> Iterator[pa.RecordBatch]:
         for found in words.phrases(proposed):
+            if found.size not in sizes:
+                continue
             key = (found.hashes % np.uint64(_KEYS)).astype(np.int64) * 2 + (found.size == LONGEST)
             yield pa.record_batch([key, found.n], ["key", "n"])
 
@@ -194,8 +196,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     the count of the empty phrase."""
     sample = cut(docs.sample(SAMPLE_SHARE, seed=13))
     proposed = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for _ in range(LONGEST):
-        proposed = _frequent(sample, max(1, int(least * SAMPLE_SHARE * SAMPLE_SLACK)), proposed)
+    for size in range(1, LONGEST + 1):
+        proposed = proposed | _frequent(sample, max(1, int(least * SAMPLE_SHARE * SAMPLE_SLACK)), proposed, [size])
     frequent = _frequent(docs, least, proposed)
 
     def write(words: Words, frequent: np.ndarray, proposed: np.ndarray) -> Iterator[pa.RecordBatch]:

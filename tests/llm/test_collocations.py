@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from strata.llm import collocations as co
@@ -54,3 +55,16 @@ def test_same_as_counting_all(spark, monkeypatch, least, share, top):
 
 def test_no_rows(spark):
     assert co.collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_each_size_is_counted_once_for_the_proposals(spark, monkeypatch):
+    monkeypatch.setattr(co, "BITMAP_BITS", 1 << 18)
+    docs = spark.createDataFrame([(i, "a b c d", "en", "x", 1) for i in range(40)], DOCS)
+    proposed, found = np.zeros(co.BITMAP_BITS // 8, np.uint8), []
+    for size in range(1, 5):
+        more = co._frequent(docs, 30, proposed, [size])
+        assert not (more & proposed).any()
+        found.append(int(np.unpackbits(more).sum()))
+        proposed |= more
+    assert found == [4, 3, 2, 1]
+    assert (co._frequent(docs, 30, proposed) == proposed).all()
