@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import cut
+from strata.llm.common import cut, limit_batches
 from strata.llm.words import by_size, byte_table, mix, number_words, text_hashes, translate
 
 LONGEST = 4
@@ -46,8 +46,13 @@ _BREAK, _BLANK = b"\n", b" "
 _WORDS = byte_table({b".,;:!?\n\v\f\r": _BREAK, b"\t": _BLANK})
 _COUNTS = "lang string, phrase string, size int, n bigint"
 _COLUMNS = ["lang", "phrase", "size", "n"]
-# Different hashes that counts are kept by; a key has one more bit, five bytes in all.
+# Different hashes that counts are kept by; a key has one more bit, forty in all.
 _KEYS = 1 << 39
+# Keys travel in lists by their first bits, so that only the other bits are written.
+_KEY_BITS, _LOW_BITS = 40, 28
+_MOST = (1 << 64 - _KEY_BITS) - 1
+# Counts that a task adds up before it passes them on.
+COUNTS_AT_ONCE = 3_000_000
 
 
 def _pieces(texts: pa.Array) -> np.ndarray:
@@ -143,41 +148,77 @@ class Words:
         return pa.record_batch([self.langs, pa.array([""] * len(n), pa.string()), np.zeros(len(n), np.int32), n], _COLUMNS)
 
 
-def _each(docs: DataFrame, bitmaps: list[np.ndarray], make: Callable, schema: str) -> DataFrame:
-    """``make(words, *bitmaps)`` of the documents' words, some texts at a time."""
+def _packed(counts: list[np.ndarray]) -> pa.RecordBatch:
+    """Added up counts, each given as ``key << 24 | n``, as lists of the keys that share
+    their first bits and their count.  Counts end at ``_MOST``."""
+    both = np.concatenate(counts)
+    counts.clear()
+    both.sort()
+    keys = both >> np.uint64(64 - _KEY_BITS)
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    n = np.minimum(np.add.reduceat(both & np.uint64(_MOST), first), np.uint64(_MOST))
+    keys, low = keys[first], np.uint64(_LOW_BITS)
+    both = (keys >> low) << np.uint64(64 - _KEY_BITS + _LOW_BITS) | n << low | keys & np.uint64((1 << _LOW_BITS) - 1)
+    both.sort()
+    lists = both >> low
+    first = np.flatnonzero(np.diff(lists, prepend=~lists[:1]))
+    lists, ends = lists[first], np.append(first, len(both)).astype(np.int32)
+    low_keys = pa.ListArray.from_arrays(ends, (both & np.uint64((1 << _LOW_BITS) - 1)).astype(np.int32))
+    head, n = (lists >> np.uint64(64 - _KEY_BITS)).astype(np.int32), (lists & np.uint64(_MOST)).astype(np.int64)
+    return pa.record_batch([head, n, low_keys], ["head", "n", "low"])
+
+
+def _pack(counts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """:func:`_packed` of many counts at a time."""
+    open_, size = [], 0
+    for some in counts:
+        if size and size + len(some) > COUNTS_AT_ONCE:
+            yield _packed(open_)
+            size = 0
+        open_.append(some)
+        size += len(some)
+    if size:
+        yield _packed(open_)
+
+
+def _each(docs: DataFrame, bitmaps: list[np.ndarray], make: Callable, schema: str, finish: Callable = iter) -> DataFrame:
+    """``make(words, *bitmaps)`` of the documents' words, some texts at a time.  What it
+    yields in a task goes through ``finish``."""
+    limit_batches(docs.sparkSession)
     # Mostly zeros, so the bitmaps travel compressed.
     sent = docs.sparkSession.sparkContext.broadcast([zstandard.compress(b, 1) for b in bitmaps])
     text_bytes = TEXT_BYTES
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator:
         opened = [np.frombuffer(zstandard.decompress(b), np.uint8) for b in sent.value]
         for batch in by_size(batches, "text", text_bytes):
             yield from make(Words(batch["text"], batch["lang"]), *opened)
 
-    return docs.select("text", "lang").mapInArrow(run, schema)
+    return docs.select("text", "lang").mapInArrow(lambda batches: finish(run(batches)), schema)
 
 
 def _frequent(docs: DataFrame, least: int, proposed: np.ndarray, sizes: Collection[int] = range(1, LONGEST + 1)) -> np.ndarray:
     """A bitmap of the phrases of the given ``sizes`` found at least ``least`` times,
     among those that are ``proposed`` and their border.
 
-    Counts are kept by a hash of the phrase, which makes them small to shuffle; phrases
-    that share one can only add to the bitmap.
+    Counts are kept by a hash of the phrase and shuffled in lists, which makes them small;
+    phrases that share a hash can only add to the bitmap.
     """
 
-    def count(words: Words, proposed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def count(words: Words, proposed: np.ndarray) -> Iterator[np.ndarray]:
         for found in words.phrases(proposed):
             if found.size not in sizes:
                 continue
-            key = (found.hashes % np.uint64(_KEYS)).astype(np.int64) * 2 + (found.size == LONGEST)
-            yield pa.record_batch([key, found.n], ["key", "n"])
+            key = found.hashes % np.uint64(_KEYS) * np.uint64(2) + np.uint64(found.size == LONGEST)
+            yield key << np.uint64(64 - _KEY_BITS) | np.minimum(found.n, _MOST).astype(np.uint64)
 
     half = 4 * len(proposed)
-    slot = F.expr(f"1 + (key div 2) % {half} + {half} * (key % 2)")
-    counts = _each(docs, [proposed], count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    slot = F.expr(f"1 + ((head * {1 << _LOW_BITS}L + low) div 2) % {half} + {half} * (low % 2)")
+    lists = _each(docs, [proposed], count, "head int, n bigint, low array<int>", _pack).repartition("head")
+    counts = lists.select("head", "n", F.explode("low").alias("low")).groupBy("head", "low").agg(F.sum("n").alias("n"))
     # The tasks build the bitmap; the driver puts its parts together.
     parts = (
-        counts.where(F.col("n") >= least)
+        counts.where(F.col("n") >= min(least, _MOST))
         .select(slot.alias("slot"))
         .groupBy(F.bitmap_bucket_number("slot").alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))

@@ -68,3 +68,20 @@ def test_each_size_is_counted_once_for_the_proposals(spark, monkeypatch):
         proposed |= more
     assert found == [4, 3, 2, 1]
     assert (co._frequent(docs, 30, proposed) == proposed).all()
+
+
+def test_counts_are_added_up_and_travel_in_few_bytes(monkeypatch):
+    monkeypatch.setattr(co, "COUNTS_AT_ONCE", 250_000)
+    rng = np.random.default_rng(3)
+    keys = np.append(rng.integers(0, 1 << 40, 200_000, np.uint64), np.uint64(5))
+    n = np.append(rng.integers(1, 4, 200_000, np.uint64), np.uint64(co._MOST))
+    lists = list(co._pack(iter([keys << np.uint64(24) | n] * 3)))
+    assert len(lists) == 3 and sum(part.nbytes for part in lists) < 6 * 3 * len(keys)
+
+    once = co._packed([keys << np.uint64(24) | n] * 2)
+    found = {(r["head"] << 28) + low: r["n"] for r in once.to_pylist() for low in r["low"]}
+    expected = Counter()
+    for key, count in zip(keys.tolist(), n.tolist(), strict=True):
+        expected[key] += 2 * count
+    expected[5] = co._MOST
+    assert found == expected
