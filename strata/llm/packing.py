@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.common import limit_batches
+
 MAX_TOKENS = 4096
 # Words whose ids a Python worker remembers, at most.
 CACHED_WORDS = 600_000
@@ -116,6 +118,7 @@ def pack(
     """
     if max_tokens < 1 or max_tokens & (max_tokens - 1):
         raise ValueError(f"max_tokens must be a power of two, not {max_tokens}")
+    limit_batches(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
