@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.common import limit_batches
+
 # Reference characters taken of each language, at most.
 REFERENCE_CHARS = 12_000
 # Labelled documents of each language that give them, at most.
@@ -105,6 +107,7 @@ def learn(
     Each language's reference is the joined openings of at most ``references``
     documents, chosen by a hash of their id, ``chars`` characters in all.
     """
+    limit_batches(docs.sparkSession)
     share = max(1, chars // references)
     rows = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select(
         "lang", F.struct(F.xxhash64("doc_id"), F.substring("text", 1, share).alias("text")).alias("pick")
@@ -127,7 +130,10 @@ def _codes(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarr
     flat = np.frombuffer("".join(t.lower() + "\n" for t in texts).encode("utf-32-le"), "<u4")
     lengths = np.array([len(t.lower()) + 1 for t in texts])
     column = np.zeros(0x110000, np.uint16)
-    seen = np.unique(flat)
+    # Marked first, then looked up: sorting them all would take a copy of the texts.
+    column[flat] = 1
+    seen = np.flatnonzero(column)
+    column[seen] = 0
     column[[c for c in seen.tolist() if not chr(c).isalpha()]] = model.alphabet.index(" ") + 1
     for i, char in enumerate(model.alphabet):
         column[ord(char)] = i + 1
@@ -135,8 +141,9 @@ def _codes(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarr
     space = codes == model.alphabet.index(" ") + 1
     keep = ~space
     keep[1:] |= ~space[:-1]
-    owner = np.repeat(np.arange(len(texts)), lengths)[keep]
-    return codes[keep], np.bincount(owner, minlength=len(texts))
+    # Every text has at least its line feed.
+    kept = np.add.reduceat(keep, np.cumsum(lengths) - lengths, dtype=np.int64)
+    return codes[keep], kept
 
 
 def phrases(texts: list[str], model: LanguageModel) -> np.ndarray:

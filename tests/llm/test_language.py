@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import language
+from strata.llm.common import BATCH_LIMIT
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["strp", "en", "gra", "olf"], "cc": ["éa", "ou", "que", "ment"]}
 
@@ -48,3 +50,16 @@ def test_odd_rows(spark):
     predict = lambda model: [r[0]["lang"] for r in docs.orderBy("doc_id").select(language.predict("text", model)).collect()]
     assert predict(language.learn(docs)) == ["und", "und", "und", "aa", "aa"]
     assert predict(language.learn(docs.limit(0))) == ["und"] * 5
+
+
+def test_long_texts_are_read_some_megabytes_at_a_time(spark):
+    spark.conf.unset(BATCH_LIMIT)
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat('one two ', 100000) AS text", "'en' AS lang").coalesce(1)
+    language.learn(docs)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["size"])
+
+    assert docs.select("text").mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0] < 12_000_000
+    spark.conf.unset(BATCH_LIMIT)
