@@ -12,12 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Record time layout: yyyy-MM-dd HH:mm:ss with an optional 1-6 digit fraction.
-RECORD_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-RECORD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+RECORD_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Birth date layout: yyyy-MM-dd naming a real calendar day.
-BIRTH_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-BIRTH_DATE_FORMAT = "yyyy-MM-dd"
+BIRTH_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Landing file names carry their write time: output_YYYY_MM_DD_HH_MM_SS_<batch>.json
 FILE_STAMP_REGEX = r"output_([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})"
@@ -30,15 +28,14 @@ def _col(c: Column | str) -> Column:
 def record_time(text: Column | str) -> Column:
     """``dt_update`` text -> timestamp in the session zone (UTC), else NULL."""
     t = _col(text)
-    return F.when(
-        t.rlike(RECORD_TIME_REGEX), F.try_to_timestamp(t, F.lit(RECORD_TIME_FORMAT))
-    )
+    # A cast takes other layouts too, but is much faster than parsing by a format.
+    return F.when(t.rlike(RECORD_TIME_REGEX), t.try_cast("timestamp"))
 
 
 def birth_date(text: Column | str) -> Column:
     """``nascimento`` text -> date when it is a real ``yyyy-MM-dd`` day, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(BIRTH_DATE_REGEX), F.try_to_date(t, BIRTH_DATE_FORMAT))
+    return F.when(t.rlike(BIRTH_DATE_REGEX), t.try_cast("date"))
 
 
 def record_day(ts: Column | str) -> Column:

@@ -64,10 +64,14 @@ def validation_flags(landing: DataFrame, extra: dict[str, Column] | None = None)
     return out.withColumn("valid", ~any_flag)
 
 
+def _unparsed() -> tuple[Column, Column]:
+    """Whether the record time and the birth date cannot be parsed."""
+    return record_time("dt_update").isNull(), F.col("nascimento").isNotNull() & birth_date("nascimento").isNull()
+
+
 def quarantine_reasons(landing: DataFrame) -> Column:
     """Sorted names of the fields whose text cannot be parsed."""
-    time_bad = record_time("dt_update").isNull()
-    birth_bad = F.col("nascimento").isNotNull() & birth_date("nascimento").isNull()
+    time_bad, birth_bad = _unparsed()
     return F.filter(
         F.array(
             F.when(time_bad, F.lit("dt_update")),
@@ -79,12 +83,12 @@ def quarantine_reasons(landing: DataFrame) -> Column:
 
 def split_quarantine(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows fit for bronze, quarantined rows with their reasons)."""
-    tagged = landing.withColumn("reasons", quarantine_reasons(landing))
-    fit = tagged.where(F.size("reasons") == 0).drop("reasons")
-    held = tagged.where(F.size("reasons") > 0).select(
-        "source_file", "record_pos", "reasons", "dt_update", "nascimento"
+    time_bad, birth_bad = _unparsed()
+    # Reasons are only listed for the few rows that have one.
+    held = landing.where(time_bad | birth_bad).select(
+        "source_file", "record_pos", quarantine_reasons(landing).alias("reasons"), "dt_update", "nascimento"
     )
-    return fit, held
+    return landing.where(~time_bad & ~birth_bad), held
 
 
 def fingerprint(cols: list[str], seed: str) -> Column:

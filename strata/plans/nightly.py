@@ -94,8 +94,9 @@ def refresh_nightly(spark: SparkSession, landing: DataFrame, root: str, as_of=No
     people = read_users(spark, f"{root}/{USERS_PATH}").count()
 
     # Read once: landing is large, what is new in it is not, and four tables need it.
+    # None of them keeps the photo URL.
     ensure_checkpoint_dir(spark)
-    due = due_rows(landing, LOG_RUNS.read(spark, root)).checkpoint()
+    due = due_rows(landing.drop("foto"), LOG_RUNS.read(spark, root)).checkpoint()
     added, changed = (0, 0) if due.isEmpty() else _load(spark, root, due)
 
     keep = ["source_file", RUN]

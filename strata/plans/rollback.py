@@ -1,12 +1,14 @@
 """Undoing one load run.
 
-Bronze and silver are kept in folders by the run that loaded them, as is the load log.  A
-rollback only writes the folders of that run again, and gold, which is small.
+Bronze and silver are kept in folders by the run that loaded them, as is the load log.
+Several runs may share a folder (:func:`shared_folder`), so that a long history does not
+split every table into a folder a night.  A rollback only writes the folders that hold rows
+of its run again, and gold, which is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +21,19 @@ from strata.schemas import SILVER
 from strata.sources.changes import Change, LakeTable, finish_changes, mark, mark_keys
 
 UNDONE = "undone"
+# Folders of each table that the runs of a lake's history share.
+SHARED_FOLDERS = 16
 _RUN = T.StructField(RUN, T.StringType())
 BRONZE_RUNS = LakeTable("bronze/users", T.StructType([*LOADED_BRONZE.fields, _RUN]), (RUN,))
 SILVER_RUNS = LakeTable("silver/users", T.StructType([LOADED_BRONZE["source_file"], *SILVER.fields, _RUN]), (RUN,))
 LOG_RUNS = LakeTable("load_log/users", T.StructType([*LOG_SCHEMA.fields, _RUN]), (RUN,))
 
 
+def shared_folder(run_id: Column | str) -> Column:
+    """The folder, of a bounded number, for the rows of an earlier run."""
+    return F.pmod(F.xxhash64(run_id), F.lit(SHARED_FOLDERS)).cast("string")
+
+
 def roll_back_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Take the rows that only run ``run_id`` has loaded out of bronze, silver and gold.
 

@@ -110,7 +110,12 @@ def _carry_out(spark: SparkSession, root: str, folder: str) -> None:
         table = LakeTable(entry["path"], schema, tuple(entry["partitions"]), entry["summary"])
         staged = read_table(spark, f"{folder}/{entry['number']}", schema)
         path, parts = f"{root}/{table.path}", entry["touched"]
-        table.write(staged, path, "static" if parts is None else "dynamic")
+        mode = "static" if parts is None else "dynamic"
+        if not table.partitions or (parts and len(parts) == 1):
+            # Staged files for one folder are copied as they are, without a shuffle.
+            write_table(staged, path, partition_by=table.partitions, partition_mode=mode)
+        else:
+            table.write(staged, path, mode)
         if parts:
             column = table.partitions[0]
             left = {r[0] for r in staged.select(column).distinct().collect()}

@@ -145,6 +145,34 @@ def test_rollback(spark, lake_dir, monkeypatch, step):
     assert {r["source_file"] for r in due_rows(records, left).collect()} == {"f1.json", "f2.json"}
 
 
+def test_rollback_spares_runs_in_the_same_folder(spark, lake_dir):
+    at = dt.datetime(2024, 2, 1)
+    log = [(i, "bronze", f"f{i}.json", r, 1, "ok", at, at, "0") for i, r in enumerate(["11", "22", "33"])]
+    rollback.LOG_RUNS.write(spark.createDataFrame(log, rollback.LOG_RUNS.schema), f"{lake_dir}/load_log/users")
+    bronze = to_bronze(landing(spark, ["a@x.org"] * 9), keep=["source_file"]).withColumn("run", F.lit("0"))
+    rollback.BRONZE_RUNS.write(bronze, f"{lake_dir}/bronze/users")
+    silver = to_silver(bronze, AS_OF, keep=["source_file", "run"])
+    rollback.SILVER_RUNS.write(silver.select(*rollback.SILVER_RUNS.schema.fieldNames()), f"{lake_dir}/silver/users")
+    erasure.GOLD_TABLE.write(to_gold(silver), f"{lake_dir}/gold/users")
+    found = rollback.roll_back_run(spark, lake_dir, "22")
+    assert rows_of(found) == rows_of(to_gold(silver.where("source_file <> 'f1.json'")))
+    for table in (rollback.BRONZE_RUNS, rollback.SILVER_RUNS):
+        assert {r["source_file"] for r in table.read(spark, lake_dir).collect()} == {"f0.json", "f2.json"}
+
+
+def test_changes_to_one_folder_are_not_shuffled(spark, lake_dir, monkeypatch):
+    shuffled, write = [], LakeTable.write
+    table = LakeTable("numbers", T.StructType().add("n", "long").add("part", "string"), ("part",))
+    table.write(spark.range(6).selectExpr("id AS n", "CAST(id % 3 AS STRING) AS part"), f"{lake_dir}/numbers")
+    monkeypatch.setattr(LakeTable, "write", lambda table, *rest: shuffled.append(table.path) or write(table, *rest))
+    for part in ("0", "1"):
+        change = Change(spark, lake_dir)
+        change.replace(table, spark.createDataFrame([(7 + int(part), part)], table.schema), [part])
+        change.commit()
+    assert not shuffled
+    assert sorted(r["n"] for r in table.read(spark, lake_dir).collect()) == [2, 5, 7, 8]
+
+
 def test_only_landing_is_shuffled_to_build_the_lake_by_person(spark, small_tables, lake_dir, monkeypatch):
     shuffled, write = [], LakeTable.write
 
